@@ -7,37 +7,47 @@ the end).  Neither is textbook PageRank run to convergence, so they are
 implemented exactly as specified rather than by a generic solver.
 
 Layout for scale: repeated edges are folded into one weighted edge
-``w = multiplicity / out(src)`` once, before the loop, and the weighted
-edges are hash-partitioned by ``src`` and persisted.  Each round then ships
-only the (small) per-vertex state to the edges, never the edges themselves,
+``w = multiplicity / out(src)`` once, before the loop; every vertex also gets
+a flagged self-edge that carries its own state into the next round.  The
+weighted edges are hash-partitioned by ``src`` and persisted, so a round
+ships only the per-vertex state to the edges, never the edges themselves,
 and sums contributions per target with map-side partial aggregation, which
-absorbs skewed, heavily recommended targets.  The loop brings one scalar per
-round to the driver and cuts lineage with reliable checkpoints.
+absorbs heavily recommended targets.  Each round refers to the previous
+state once, so rounds run lazily in short batches between reliable
+checkpoints, with one stop test per batch.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recograph.session import Lineage, cut_lineage
+from recograph.session import cut_lineage, iterate
 
 RESET = 0.15
 DAMPING = 1.0 - RESET
 
 
-def weighted_edges(edges: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Distinct (src, dst) with ``w = multiplicity / out(src)``, partitioned by src and persisted."""
+def weighted_edges(edges: DataFrame, vertex_ids: DataFrame | None = None) -> DataFrame:
+    """Distinct (src, dst, w = multiplicity / out(src), own=false), plus (v, v, NULL, own=true) per vertex.
+
+    Partitioned by ``src`` and persisted; the caller unpersists it.
+    """
     spark = edges.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     mult = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    w = mult.join(out, "src").select("src", "dst", (F.col("mult") / F.col("out")).alias("w"))
-    w = w.repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
-    return w
+    w = mult.join(out, "src").select(
+        "src", "dst", (F.col("mult") / F.col("out")).alias("w"), F.lit(False).alias("own")
+    )
+    if vertex_ids is not None:
+        own = vertex_ids.select(
+            F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(None).cast("double").alias("w"),
+            F.lit(True).alias("own"),
+        )
+        w = w.unionByName(own)
+    return w.repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _scale_to_count(raw: DataFrame, value: str, out_name: str) -> DataFrame:
@@ -48,11 +58,15 @@ def _scale_to_count(raw: DataFrame, value: str, out_name: str) -> DataFrame:
     return raw.select("id", (F.col(value) * n / s).alias(out_name))
 
 
+def _spread(state: DataFrame, w: DataFrame) -> DataFrame:
+    return state.join(w, state["id"] == w["src"])
+
+
 def pagerank_converged(
     vertex_ids: DataFrame,
     edges: DataFrame,
     tolerance: float = 0.001,
-    checkpoint_interval: int = 4,
+    batch: int = 3,
     max_rounds: int | None = None,
 ) -> DataFrame:
     """Delta PageRank, run until no change above ``tolerance`` is passed on.
@@ -62,90 +76,74 @@ def pagerank_converged(
     score = raw * |V| / sum raw.  A delta at or below the tolerance is added
     to its own vertex but never forwarded.  ``vertex_ids`` has column ``id``
     and must include every edge endpoint.  Returns (id, pageRankScore).
+
+    The state is (id, raw, d): the self-edge moves raw + d into raw, the
+    other edges carry d * w from sources above the tolerance.  Once no delta
+    exceeds the tolerance, further rounds only fold the last deltas into raw.
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be positive; use pagerank_static for a fixed number of rounds")
-    w = weighted_edges(edges)
-    lineage = Lineage(checkpoint_interval)
-    initial = vertex_ids.select("id", F.lit(RESET).alias("d"))
-    raw = initial
-    pending: list[DataFrame] = []
-    current = initial
-    rounds = 0
+    w = weighted_edges(edges, vertex_ids)
+    t = float(tolerance)
+
+    def step(state: DataFrame, _: int) -> DataFrame:
+        j = _spread(state, w)
+        return j.groupBy(F.col("dst").alias("id")).agg(
+            F.sum(F.when(F.col("own"), F.col("raw") + F.col("d")).otherwise(F.lit(0.0))).alias("raw"),
+            (F.lit(DAMPING) * F.sum(
+                F.when(~F.col("own") & (F.col("d") > t), F.col("d") * F.col("w")).otherwise(F.lit(0.0))
+            )).alias("d"),
+        )
+
+    def done(state: DataFrame, _: int) -> bool:
+        return state.filter(F.col("d") > t).isEmpty()
+
+    start = vertex_ids.select("id", F.lit(0.0).alias("raw"), F.lit(RESET).alias("d"))
     try:
-        while True:
-            if max_rounds is not None and rounds >= max_rounds:
-                raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-            rounds += 1
-            active = current.filter(F.col("d") > tolerance)
-            msgs = active.join(w, active["id"] == w["src"]).select(
-                F.col("dst").alias("id"), (F.col("d") * F.col("w")).alias("c")
-            )
-            new = msgs.groupBy("id").agg((F.lit(DAMPING) * F.sum("c")).alias("d"))
-            new = lineage.step(new, keep=True)
-            n_active = new.filter(F.col("d") > tolerance).count()
-            pending.append(new)
-            if lineage.rounds % lineage.interval == 0:
-                raw = cut_lineage(_fold(raw, pending))
-                pending = []
-                lineage.release()
-            current = new
-            if n_active == 0:
-                break
-        raw = _fold(raw, pending)
-        scores = _scale_to_count(raw, "d", "pageRankScore")
-        result = cut_lineage(scores)
+        state, _ = iterate(start, step, done, batch, max_rounds, "PageRank")
+        raw = state.select("id", (F.col("raw") + F.col("d")).alias("raw"))
+        result = cut_lineage(_scale_to_count(raw, "raw", "pageRankScore"))
     finally:
-        lineage.release()
         w.unpersist()
     return result
 
 
-def _fold(raw: DataFrame, deltas: list[DataFrame]) -> DataFrame:
-    if not deltas:
-        return raw
-    both = reduce(DataFrame.unionByName, [raw, *deltas])
-    return both.groupBy("id").agg(F.sum("d").alias("d"))
-
-
 def pagerank_static(
     vertex_ids: DataFrame,
     edges: DataFrame,
     max_iterations: int = 30,
-    checkpoint_interval: int = 4,
+    batch: int = 3,
 ) -> DataFrame:
     """PageRank by exactly ``max_iterations`` power-iteration rounds.
 
     r_0 = 1; r_{k+1}(v) = 0.15 + 0.85 * sum r_k(u) * w(u, v), 0.15 with no
-    incoming edge; score = r_n * |V| / sum r_n.  Only vertices with incoming
-    edges are carried in the loop state; every other vertex is 0.15 after the
-    first round, which the loop supplies as a default instead of a row.
+    incoming edge; score = r_n * |V| / sum r_n.  The self-edge keeps every
+    vertex in the state, so a vertex without incoming edges gets 0.15.
     Returns (id, pageRankScore).
     """
     if max_iterations is None or int(max_iterations) <= 0:
         raise ValueError("max_iterations must be positive")
-    w = weighted_edges(edges)
-    lineage = Lineage(checkpoint_interval)
-    ranks = None
-    try:
-        for k in range(int(max_iterations)):
-            if ranks is None:
-                contrib = w.select("dst", F.col("w").alias("c"))
-            else:
-                joined = w.join(ranks, w["src"] == ranks["id"], "left")
-                contrib = joined.select("dst", (F.coalesce(F.col("r"), F.lit(RESET)) * F.col("w")).alias("c"))
-            new = contrib.groupBy(F.col("dst").alias("id")).agg(
-                (F.lit(RESET) + F.lit(DAMPING) * F.sum("c")).alias("r")
-            )
-            ranks = lineage.step(new, keep=True)
-            if k % lineage.interval == lineage.interval - 1:
-                lineage.release()
-        final = vertex_ids.join(ranks, "id", "left").select(
-            "id", F.coalesce(F.col("r"), F.lit(RESET)).alias("r")
+    n = int(max_iterations)
+    w = weighted_edges(edges, vertex_ids)
+
+    def step(state: DataFrame, _: int) -> DataFrame:
+        j = _spread(state, w)
+        return j.groupBy(F.col("dst").alias("id")).agg(
+            (F.lit(RESET) + F.lit(DAMPING) * F.sum(
+                F.when(~F.col("own"), F.col("r") * F.col("w")).otherwise(F.lit(0.0))
+            )).alias("r")
         )
-        result = cut_lineage(_scale_to_count(final, "r", "pageRankScore"))
+
+    state = cut_lineage(vertex_ids.select("id", F.lit(1.0).alias("r")))
+    try:
+        done_rounds = 0
+        while done_rounds < n:
+            for _ in range(min(max(1, int(batch)), n - done_rounds)):
+                state = step(state, done_rounds)
+                done_rounds += 1
+            state = cut_lineage(state)
+        result = cut_lineage(_scale_to_count(state, "r", "pageRankScore"))
     finally:
-        lineage.release()
         w.unpersist()
     return result
 
@@ -154,8 +152,8 @@ def personalized_pagerank(
     edges: DataFrame,
     seed: int = 101,
     tolerance: float = 1e-6,
-    checkpoint_interval: int = 4,
-    max_rounds: int = 1000,
+    batch: int = 3,
+    max_rounds: int = 5000,
 ) -> DataFrame:
     """PageRank whose random jumps always return to ``seed``.
 
@@ -167,34 +165,31 @@ def personalized_pagerank(
     vertex reachable from the seed, the seed included.
     """
     spark = edges.sparkSession
-    w = weighted_edges(edges)
-    lineage = Lineage(checkpoint_interval)
-    current = spark.range(1).select(F.lit(seed).cast("long").alias("id"), F.lit(RESET).alias("d"))
-    total = RESET
-    raw = current
-    pending: list[DataFrame] = []
+    ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
+    w = weighted_edges(edges, ends)
+    tol = float(tolerance)
+
+    def step(state: DataFrame, _: int) -> DataFrame:
+        j = _spread(state, w)
+        return j.groupBy(F.col("dst").alias("id")).agg(
+            F.sum(F.when(F.col("own"), F.col("p") + F.col("d")).otherwise(F.lit(0.0))).alias("p"),
+            (F.lit(DAMPING) * F.sum(F.when(~F.col("own"), F.col("d") * F.col("w")).otherwise(F.lit(0.0)))).alias("d"),
+        )
+
+    def done(state: DataFrame, _: int) -> bool:
+        row = state.agg(F.sum("d").alias("m"), F.sum("p").alias("p")).first()
+        mass, found = row["m"] or 0.0, row["p"] or 0.0
+        return mass * DAMPING / RESET <= tol * max(found, RESET)
+
+    start = spark.range(1).select(F.lit(seed).cast("long").alias("id"), F.lit(0.0).alias("p"), F.lit(RESET).alias("d"))
     try:
-        for _ in range(max_rounds):
-            msgs = current.join(w, current["id"] == w["src"]).select(
-                F.col("dst").alias("id"), (F.col("d") * F.col("w")).alias("c")
-            )
-            new = msgs.groupBy("id").agg((F.lit(DAMPING) * F.sum("c")).alias("d"))
-            new = lineage.step(new, keep=True)
-            mass = new.agg(F.sum("d")).first()[0] or 0.0
-            pending.append(new)
-            total += mass
-            if lineage.rounds % lineage.interval == 0:
-                raw = cut_lineage(_fold(raw, pending))
-                pending = []
-                lineage.release()
-            current = new
-            if mass * DAMPING / RESET <= tolerance * total:
-                break
-        else:
-            raise RuntimeError(f"personalized PageRank did not converge in {max_rounds} rounds")
-        raw = _fold(raw, pending)
-        result = cut_lineage(raw.select("id", F.col("d").alias("score")))
+        state, _ = iterate(start, step, done, batch, max_rounds, "personalized PageRank")
+        # A seed with no edges has no self-edge and would drop out; it keeps its reset mass.
+        scores = state.select("id", (F.col("p") + F.col("d")).alias("score"))
+        seed_row = spark.range(1).select(F.lit(seed).cast("long").alias("id"), F.lit(RESET).alias("score"))
+        result = cut_lineage(
+            scores.unionByName(seed_row.join(scores.select("id"), "id", "left_anti"))
+        )
     finally:
-        lineage.release()
         w.unpersist()
     return result

@@ -18,7 +18,11 @@ from recograph.session import average_ranks, top_k_with_position, with_position
 RANKING_COLUMNS = [
     "position", "GameID", "Title", "Rank", "PageRankScore", "Influence", "Rating", "Year", "Recommendations",
 ]
-ORDER = [F.col("PageRankScore").desc(), F.col("GameID").asc()]
+
+
+def ranking_order() -> list:
+    """Score descending, then id ascending: the total order of the ranking."""
+    return [F.col("PageRankScore").desc(), F.col("GameID").asc()]
 
 
 def scores_with_metadata(graph: Graph, scores: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def final_ranking(results: DataFrame) -> DataFrame:
         F.col("year").alias("Year"),
         F.col("recommendationCount").alias("Recommendations"),
     )
-    return with_position(kept, ORDER).select(*RANKING_COLUMNS)
+    return with_position(kept, ranking_order()).select(*RANKING_COLUMNS)
 
 
 def top_games(ranking: DataFrame, k: int = 20) -> DataFrame:

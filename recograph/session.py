@@ -45,25 +45,61 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{base.rstrip('/')}/recograph/{name}-{uuid.uuid4().hex}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
+def cut_lineage(df: DataFrame, hold: bool = False) -> DataFrame:
     """Materialise ``df`` as a reliable checkpoint and return the checkpointed frame.
 
-    The frame is persisted while the checkpoint is written, so it is computed
-    once rather than once for the count and again for the write.
+    Writing the checkpoint re-runs only the frame's last stage (earlier
+    stages are served from their shuffle files); ``hold`` persists the frame
+    while the checkpoint is written, for frames whose last stage is costly.
     """
     checkpoint_dir(df.sparkSession)
+    if not hold:
+        return df.checkpoint(eager=True)
     held = df.persist(StorageLevel.MEMORY_AND_DISK)
     out = held.checkpoint(eager=True)
     held.unpersist()
     return out
 
 
-class Lineage:
-    """Keeps loop state persisted and checkpoints it every ``interval`` rounds.
+def iterate(
+    state: DataFrame,
+    step,
+    done,
+    batch: int = 3,
+    max_rounds: int | None = None,
+    what: str = "iteration",
+) -> tuple[DataFrame, int]:
+    """Run ``state = step(state, round)`` until ``done(state, rounds)``; returns (state, rounds).
+
+    ``step`` must refer to its input once, so that a batch of rounds is one
+    linear plan.  Rounds run lazily in batches of ``batch``; after each batch
+    the state is checkpointed (cutting the plan and the recovery chain) and
+    ``done`` is tested once.  ``step`` must be idempotent at the fixed point,
+    so rounds run after convergence change nothing.  Raises if
+    ``max_rounds`` is reached first.
+    """
+    rounds = 0
+    state = cut_lineage(state)
+    while True:
+        for _ in range(max(1, int(batch))):
+            state = step(state, rounds)
+            rounds += 1
+        state = cut_lineage(state)
+        if done(state, rounds):
+            return state, rounds
+        if max_rounds is not None and rounds >= max_rounds:
+            raise RuntimeError(f"{what} did not converge in {max_rounds} rounds")
 
-    Between checkpoints the state is persisted (memory, then disk) so that a
-    round reuses the previous one without recomputation; at each checkpoint the
-    chain is cut.  Persisted frames that are no longer needed are released.
+
+class Lineage:
+    """Tracks the frames a loop materialises, so they can be released together.
+
+    ``persist`` keeps a frame in memory (spilling to disk) for reuse in the
+    next round; ``cut`` also replaces its plan by a reliable checkpoint.  A
+    loop whose state refers to its own previous value (a label table updated
+    from its own improvements) must ``cut`` that state every round, or the
+    plan doubles per round; frames that refer only to checkpointed or
+    persisted inputs may simply be persisted.
     """
 
     def __init__(self, interval: int = 4):
@@ -71,13 +107,20 @@ class Lineage:
         self.rounds = 0
         self._held: list[DataFrame] = []
 
+    def persist(self, df: DataFrame) -> DataFrame:
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        self._held.append(out)
+        return out
+
+    def cut(self, df: DataFrame) -> DataFrame:
+        return cut_lineage(df)
+
     def step(self, df: DataFrame, keep: bool = False) -> DataFrame:
-        """Materialise one round's state; ``keep`` holds it until ``release``."""
+        """Persist one round's state; every ``interval``-th call cuts its lineage instead."""
         self.rounds += 1
         if self.rounds % self.interval == 0:
-            out = cut_lineage(df)
-        else:
-            out = df.persist(StorageLevel.MEMORY_AND_DISK)
+            return cut_lineage(df)
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
         if keep:
             self._held.append(out)
         return out
