@@ -69,14 +69,15 @@ def _lookup(schema: T.StructType, path: tuple[str, ...]) -> T.DataType | None:
     return dt
 
 
-def flatten_catalog(records: DataFrame) -> DataFrame:
+def flatten_catalog(records: DataFrame, keep: list[str] | tuple[str, ...] = ()) -> DataFrame:
     """Nested catalogue records to the fourteen typed catalogue columns.
 
     One row per input row; repeats are kept.  A NULL parent struct gives NULL
     children, text is kept exactly, other fields are dropped.  Leaves that
     arrive as text are converted (``"12.7"`` to 12 for integers); values that
     do not convert become NULL.  A path absent from the input schema gives a
-    NULL column, so ``validate_catalog`` can report it.
+    NULL column, so ``validate_catalog`` can report it.  ``keep`` names
+    input columns carried through in front of the catalogue columns.
     """
     cols = []
     for field in CATALOG_SCHEMA.fields:
@@ -89,7 +90,7 @@ def flatten_catalog(records: DataFrame) -> DataFrame:
         for name in path[1:]:
             c = c.getField(name)
         cols.append(safe_cast(c, source, field.dataType).alias(field.name))
-    return records.select(*cols)
+    return records.select(*[F.col(k) for k in keep], *cols)
 
 
 def validate_catalog(catalog: DataFrame, required: list[str] | None = None) -> DataFrame:

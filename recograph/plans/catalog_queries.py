@@ -72,9 +72,12 @@ n AS (SELECT count(*) AS row_count, count(id) AS i, count(title) AS t, count(yea
 m AS (SELECT row_count, list_filter([CASE WHEN i = 0 THEN 'id' END, CASE WHEN t = 0 THEN 'title' END,
                                      CASE WHEN y = 0 THEN 'year' END, CASE WHEN r = 0 THEN 'rank' END,
                                      CASE WHEN v = 0 THEN 'rating_value' END, CASE WHEN f = 0 THEN 'fans_liked' END],
-                                    x -> x IS NOT NULL) AS missing_columns FROM n)
+                                    lambda x: x IS NOT NULL) AS missing_columns FROM n)
 SELECT row_count > 0 AND len(missing_columns) = 0 AS is_valid, CAST(row_count AS BIGINT) AS row_count,
-       missing_columns
+       missing_columns,
+       CASE WHEN len(missing_columns) > 0 THEN 'missing required columns: ' || array_to_string(missing_columns, ', ')
+            WHEN row_count = 0 THEN 'the catalogue is empty'
+            ELSE 'valid catalogue with ' || CAST(row_count AS VARCHAR) || ' rows' END AS message
 FROM m
 """
 

@@ -227,16 +227,3 @@ SELECT v.id AS gameId, v.title, CAST(coalesce(i.in_degree, 0) AS BIGINT) AS inDe
        CAST(coalesce(o.out_degree, 0) AS BIGINT) AS outDegree, CAST(coalesce(r.n, 0) AS BIGINT) AS reciprocalLinks
 FROM v LEFT JOIN i ON v.id = i.id LEFT JOIN o ON v.id = o.id LEFT JOIN r ON v.id = r.id
 """
-
-SCC_SQL = """
-WITH RECURSIVE e AS (SELECT DISTINCT src, dst FROM (""" + GRAPH_EDGES_SQL + """) WHERE src <> dst),
-v AS (""" + BUILD_GRAPH_SQL + """),
-reach(a, b) AS (
-  SELECT src, dst FROM e
-  UNION
-  SELECT reach.a, e.dst FROM reach JOIN e ON reach.b = e.src
-)
-SELECT v.id, CAST(least(v.id, coalesce(min(r1.b), v.id)) AS BIGINT) AS component
-FROM v LEFT JOIN reach r1 ON r1.a = v.id AND EXISTS (SELECT 1 FROM reach r2 WHERE r2.a = r1.b AND r2.b = v.id)
-GROUP BY v.id
-"""

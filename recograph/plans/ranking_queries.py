@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recograph.operators import pagerank as pr
 from recograph.operators import ranking as rk
+from recograph.plans import graph_queries as gq
 from recograph.plans import tables
 from recograph.plans.ranking_job import rank_catalog
 from recograph.session import work_path
@@ -94,3 +95,65 @@ def pagerank_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return rk.rank_correlation(_ranking(spark, data_dir))
+
+
+# DuckDB statements that state what the queries return (see catalog_queries).
+# Both PageRank recurrences are recursive common table expressions whose
+# recursive term aggregates; each repeated edge is its own row.
+_GRAPH = """
+v AS (SELECT id FROM (""" + gq.BUILD_GRAPH_SQL + """)),
+e AS (""" + gq.GRAPH_EDGES_SQL + """),
+od AS (SELECT src, count(*) AS n FROM e GROUP BY src),
+ew AS (SELECT e.src, e.dst, 1.0 / od.n AS w FROM e JOIN od ON e.src = od.src)
+"""
+
+PAGERANK_CONVERGED_SQL = """
+WITH RECURSIVE """ + _GRAPH + """,
+d(k, id, d) AS (
+  SELECT 0, id, CAST(0.15 AS DOUBLE) FROM v
+  UNION ALL
+  SELECT d.k + 1, ew.dst, CAST(0.85 AS DOUBLE) * sum(d.d * ew.w)
+  FROM d JOIN ew ON ew.src = d.id WHERE d.d > 0.001 GROUP BY d.k + 1, ew.dst
+),
+raw AS (SELECT id, sum(d) AS raw FROM d GROUP BY id)
+SELECT id, raw * (SELECT count(*) FROM raw) / (SELECT sum(raw) FROM raw) AS pageRankScore FROM raw
+"""
+
+PAGERANK_STATIC_SQL = """
+WITH RECURSIVE """ + _GRAPH + """,
+x AS (SELECT src, dst, w FROM ew UNION ALL SELECT id, id, CAST(0.0 AS DOUBLE) FROM v),
+r(k, id, r) AS (
+  SELECT 0, id, CAST(1.0 AS DOUBLE) FROM v
+  UNION ALL
+  SELECT r.k + 1, x.dst, CAST(0.15 AS DOUBLE) + CAST(0.85 AS DOUBLE) * sum(r.r * x.w)
+  FROM r JOIN x ON x.src = r.id WHERE r.k < 30 GROUP BY r.k + 1, x.dst
+),
+f AS (SELECT id, r FROM r WHERE k = 30)
+SELECT id, r * (SELECT count(*) FROM f) / (SELECT sum(r) FROM f) AS pageRankScore FROM f
+"""
+
+INFLUENCE_RANKING_SQL = """
+WITH s AS (""" + PAGERANK_CONVERGED_SQL + """), g AS (""" + gq.BUILD_GRAPH_SQL + """),
+j AS (SELECT g.id AS GameID, g.title AS Title, g.rank AS Rank, s.pageRankScore AS PageRankScore,
+             CASE WHEN s.pageRankScore > 1.5 THEN 'Muito Alta' WHEN s.pageRankScore > 1.0 THEN 'Alta'
+                  WHEN s.pageRankScore > 0.5 THEN 'Média' ELSE 'Baixa' END AS Influence,
+             g.rating AS Rating, g.year AS Year, g.recommendationCount AS Recommendations
+      FROM s JOIN g ON s.id = g.id WHERE g.title IS DISTINCT FROM 'Unknown')
+SELECT CAST(row_number() OVER (ORDER BY PageRankScore DESC, GameID) AS INTEGER) AS position, * FROM j
+"""
+
+TOP_GAMES_SQL = "SELECT * FROM (" + INFLUENCE_RANKING_SQL + ") WHERE position <= 20"
+
+PAGERANK_STATS_SQL = """
+SELECT min(PageRankScore) AS min_score, max(PageRankScore) AS max_score, avg(PageRankScore) AS avg_score,
+       CAST(count(*) AS BIGINT) AS num_scores
+FROM (""" + INFLUENCE_RANKING_SQL + ")"
+
+LEADERBOARD_SQL = """
+SELECT position, GameID AS gameId, PageRankScore AS pageRankScore, Influence AS influence, Rating AS rating,
+       Recommendations AS recommendationCount, substring(Title, 1, 55) AS title
+FROM (""" + INFLUENCE_RANKING_SQL + ") WHERE position <= 20"
+
+INFLUENTIAL_GAMES_SQL = """
+SELECT position, GameID, Title, PageRankScore, Influence, Rating
+FROM (""" + INFLUENCE_RANKING_SQL + ") WHERE PageRankScore > 0.01"
