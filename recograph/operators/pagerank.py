@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recograph.session import cut_lineage, iterate
+from recograph.session import cut_lineage, iterate, loop_settings
 
 RESET = 0.15
 DAMPING = 1.0 - RESET
@@ -59,7 +59,10 @@ def _scale_to_count(raw: DataFrame, value: str, out_name: str) -> DataFrame:
 
 
 def _spread(state: DataFrame, w: DataFrame) -> DataFrame:
-    return state.join(w, state["id"] == w["src"])
+    # A hash join built on the per-vertex state: the edges are already
+    # partitioned by source, so only the (small) state is ever shuffled, and
+    # the edge table is neither sorted nor broadcast in any round.
+    return state.hint("shuffle_hash").join(w, state["id"] == w["src"])
 
 
 def pagerank_converged(
@@ -137,11 +140,12 @@ def pagerank_static(
     state = cut_lineage(vertex_ids.select("id", F.lit(1.0).alias("r")))
     try:
         done_rounds = 0
-        while done_rounds < n:
-            for _ in range(min(max(1, int(batch)), n - done_rounds)):
-                state = step(state, done_rounds)
-                done_rounds += 1
-            state = cut_lineage(state)
+        with loop_settings(state.sparkSession):
+            while done_rounds < n:
+                for _ in range(min(max(1, int(batch)), n - done_rounds)):
+                    state = step(state, done_rounds)
+                    done_rounds += 1
+                state = cut_lineage(state)
         result = cut_lineage(_scale_to_count(state, "r", "pageRankScore"))
     finally:
         w.unpersist()

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -61,6 +62,28 @@ def cut_lineage(df: DataFrame, hold: bool = False) -> DataFrame:
     return out
 
 
+@contextmanager
+def loop_settings(spark: SparkSession):
+    """Session settings for iterative rounds, restored on exit.
+
+    Adaptive execution is switched off while a loop runs: every round joins
+    a state that is already hash-partitioned by vertex with edges that are
+    persisted with the same partitioning, so there is no shuffle for AQE to
+    coalesce or split, and re-planning each stage only adds latency to every
+    round.  The session's own value is put back afterwards.
+    """
+    key = "spark.sql.adaptive.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def iterate(
     state: DataFrame,
     step,
@@ -79,16 +102,17 @@ def iterate(
     ``max_rounds`` is reached first.
     """
     rounds = 0
-    state = cut_lineage(state)
-    while True:
-        for _ in range(max(1, int(batch))):
-            state = step(state, rounds)
-            rounds += 1
+    with loop_settings(state.sparkSession):
         state = cut_lineage(state)
-        if done(state, rounds):
-            return state, rounds
-        if max_rounds is not None and rounds >= max_rounds:
-            raise RuntimeError(f"{what} did not converge in {max_rounds} rounds")
+        while True:
+            for _ in range(max(1, int(batch))):
+                state = step(state, rounds)
+                rounds += 1
+            state = cut_lineage(state)
+            if done(state, rounds):
+                return state, rounds
+            if max_rounds is not None and rounds >= max_rounds:
+                raise RuntimeError(f"{what} did not converge in {max_rounds} rounds")
 
 
 class Lineage:
