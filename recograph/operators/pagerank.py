@@ -197,3 +197,59 @@ def personalized_pagerank(
     finally:
         w.unpersist()
     return result
+
+
+def pagerank_walks(
+    vertex_ids: DataFrame,
+    edges: DataFrame,
+    walks_per_vertex: int = 200,
+    seed: int = 11,
+    tail: float = 1e-3,
+    batch: int = 3,
+    max_rounds: int = 1000,
+) -> DataFrame:
+    """PageRank estimated by simulating random walks from every vertex.
+
+    ``walks_per_vertex`` walkers start at each vertex; at every step a walker
+    stops with probability 0.15, otherwise follows an out-edge chosen in
+    proportion to its multiplicity, and a walker at a sink stops.  Walkers
+    are moved in aggregate: the number crossing edge (u, v) is 0.85 * c(u) *
+    w(u, v) rounded up or down at random so that its expectation is exact,
+    which keeps each round one join and one aggregation however many walkers
+    there are.  The visits of vertex v, times 0.15 / walks_per_vertex,
+    estimate the fixed point r(v) = 0.15 + 0.85 * sum r(u) * w(u, v); the
+    estimates are rescaled to sum to |V|.  Walking stops once fewer than
+    ``tail`` of the walkers are still moving; each remaining walker is
+    credited with its expected future visits to its current vertex.
+    Returns (id, est_score).
+    """
+    w = weighted_edges(edges, vertex_ids)
+    r = float(walks_per_vertex)
+
+    def step(state: DataFrame, k: int) -> DataFrame:
+        j = _spread(state, w)
+        flow = F.lit(DAMPING) * F.col("alive") * F.col("w")
+        moved = j.select(
+            "dst", "own",
+            F.when(F.col("own"), F.col("visits") + F.col("alive")).alias("v"),
+            F.when(~F.col("own"), F.floor(flow) + (F.rand(seed + k) < flow - F.floor(flow)).cast("double")).alias("a"),
+        )
+        return moved.groupBy(F.col("dst").alias("id")).agg(
+            F.coalesce(F.sum("v"), F.lit(0.0)).alias("visits"),
+            F.coalesce(F.sum("a"), F.lit(0.0)).alias("alive"),
+        )
+
+    started = vertex_ids.agg(F.count(F.lit(1))).first()[0] * r
+
+    def done(state: DataFrame, _: int) -> bool:
+        alive = state.agg(F.sum("alive")).first()[0] or 0.0
+        return alive <= tail * started
+
+    start = vertex_ids.select("id", F.lit(0.0).alias("visits"), F.lit(r).alias("alive"))
+    try:
+        state, _ = iterate(start, step, done, batch, max_rounds, "random walks")
+        est = state.select("id", (F.col("visits") + F.col("alive") / F.lit(RESET)).alias("visits"))
+        result = cut_lineage(_scale_to_count(est, "visits", "est_score"))
+    finally:
+        w.unpersist()
+    return result

@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from recograph.operators.graph import distinct_edges
 
-MERSENNE = (1 << 61) - 1
-
-
 def liked_sets(catalog: DataFrame, drop_self: bool = True) -> DataFrame:
     """(id, items): distinct non-NULL liked ids per non-NULL id, over all its rows."""
     el = catalog.filter(F.col("id").isNotNull()).select("id", F.explode("fans_liked").alias("item"))

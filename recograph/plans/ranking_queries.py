@@ -30,6 +30,12 @@ def personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return pr.personalized_pagerank(tables.graph(spark, data_dir).edges, seed=101)
 
 
+def approx_pagerank_walks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of every vertex estimated from random walks (200 per vertex)."""
+    g = tables.graph(spark, data_dir)
+    return pr.pagerank_walks(g.ids(), g.edges, walks_per_vertex=200)
+
+
 def scores_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converged scores joined with vertex attributes, placeholders included."""
     g = tables.graph(spark, data_dir)

@@ -9,7 +9,6 @@ from the last checkpoint and never a failed job.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -115,46 +114,6 @@ def iterate(
                 raise RuntimeError(f"{what} did not converge in {max_rounds} rounds")
 
 
-class Lineage:
-    """Tracks the frames a loop materialises, so they can be released together.
-
-    ``persist`` keeps a frame in memory (spilling to disk) for reuse in the
-    next round; ``cut`` also replaces its plan by a reliable checkpoint.  A
-    loop whose state refers to its own previous value (a label table updated
-    from its own improvements) must ``cut`` that state every round, or the
-    plan doubles per round; frames that refer only to checkpointed or
-    persisted inputs may simply be persisted.
-    """
-
-    def __init__(self, interval: int = 4):
-        self.interval = max(1, int(interval))
-        self.rounds = 0
-        self._held: list[DataFrame] = []
-
-    def persist(self, df: DataFrame) -> DataFrame:
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._held.append(out)
-        return out
-
-    def cut(self, df: DataFrame) -> DataFrame:
-        return cut_lineage(df)
-
-    def step(self, df: DataFrame, keep: bool = False) -> DataFrame:
-        """Persist one round's state; every ``interval``-th call cuts its lineage instead."""
-        self.rounds += 1
-        if self.rounds % self.interval == 0:
-            return cut_lineage(df)
-        out = df.persist(StorageLevel.MEMORY_AND_DISK)
-        if keep:
-            self._held.append(out)
-        return out
-
-    def release(self) -> None:
-        for df in self._held:
-            df.unpersist()
-        self._held.clear()
-
-
 def with_position(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
     """Add a 1-based ``position`` in the total order ``order`` without one-task windows.
 
@@ -193,10 +152,6 @@ def top_k_with_position(df: DataFrame, order: list[Column], k: int, name: str =
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def scratch_name(prefix: str) -> str:
-    return f"{prefix}-{os.getpid()}-{uuid.uuid4().hex[:8]}"
-
-
 def average_ranks(df: DataFrame, value: str, ascending: bool = True, name: str = "avg_rank") -> DataFrame:
     """Average 1-based rank of each distinct non-NULL ``value`` (ties share the mean position).
 

@@ -87,3 +87,18 @@ def test_personalized_pagerank_solves_its_equation(spark):
         assert got[v] == pytest.approx(rhs, rel=1e-8)
     missing = scores(personalized_pagerank(g.edges, seed=42), "score")
     assert missing == {42: pytest.approx(0.15)}
+
+
+def test_random_walk_estimate_is_close(spark):
+    from recograph.operators.pagerank import pagerank_walks
+
+    rng = random.Random(21)
+    vertices = list(range(120))
+    edges = [(rng.randrange(100), rng.randrange(120)) for _ in range(700)] + [(1, 1), (2, 3), (2, 3)]
+    g = graph_frames(spark, vertices, edges)
+    exact = scores(pagerank_static(g.ids(), g.edges, 200))
+    est = scores(pagerank_walks(g.ids(), g.edges, walks_per_vertex=400), "est_score")
+    assert sum(est.values()) == pytest.approx(len(vertices), rel=1e-9)
+    big = [v for v in vertices if exact[v] >= 1.0]
+    off = [v for v in big if abs(est[v] - exact[v]) > 0.1 * exact[v]]
+    assert len(off) <= max(1, 0.01 * len(big))
