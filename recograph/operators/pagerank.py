@@ -47,6 +47,8 @@ def weighted_edges(edges: DataFrame, vertex_ids: DataFrame | None = None) -> Dat
             F.lit(True).alias("own"),
         )
         w = w.unionByName(own)
+    # Persisted with its hash partitioning by source, which each round's join
+    # relies on (a checkpoint would drop the partitioning).
     return w.repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
 
 

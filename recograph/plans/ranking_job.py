@@ -9,13 +9,13 @@ titled ``Unknown``, label and number the rows, write the CSV folder.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from recograph.operators.catalog import enrich_catalog, flatten_catalog, validate_catalog
 from recograph.operators.graph import Graph, build_graph
 from recograph.operators.pagerank import pagerank_converged, pagerank_static
 from recograph.operators.ranking import final_ranking, scores_with_metadata
+from recograph.session import cut_lineage
 from recograph.sources.sinks import write_ranking_csv, write_results_json
 
 
@@ -37,9 +37,14 @@ def score_graph(graph: Graph, tolerance: float = 0.001, max_iterations: int = 30
 
 
 def persisted_graph(catalog: DataFrame) -> Graph:
-    """``build_graph`` with both tables persisted, for jobs that read them several times."""
+    """``build_graph`` with both tables written to checkpoints, for jobs that read them several times.
+
+    Checkpoints rather than cached frames: the catalogue is scanned and
+    deduplicated once, and the plans that read the graph start from a plain
+    scan, which keeps per-round planning short in the iterative steps.
+    """
     g = build_graph(catalog)
-    return Graph(g.vertices.persist(StorageLevel.MEMORY_AND_DISK), g.edges.persist(StorageLevel.MEMORY_AND_DISK))
+    return Graph(cut_lineage(g.vertices), cut_lineage(g.edges))
 
 
 def rank_catalog(
@@ -60,12 +65,8 @@ def rank_catalog(
     require_valid(catalog)
     enriched = enrich_catalog(catalog)
     graph = persisted_graph(enriched)
-    try:
-        scores = score_graph(graph, tolerance, max_iterations)
-        ranking = final_ranking(scores_with_metadata(graph, scores))
-    finally:
-        graph.vertices.unpersist()
-        graph.edges.unpersist()
+    scores = score_graph(graph, tolerance, max_iterations)
+    ranking = final_ranking(scores_with_metadata(graph, scores))
     if csv_path:
         write_ranking_csv(ranking, csv_path)
     if json_path:
