@@ -227,3 +227,13 @@ SELECT v.id AS gameId, v.title, CAST(coalesce(i.in_degree, 0) AS BIGINT) AS inDe
        CAST(coalesce(o.out_degree, 0) AS BIGINT) AS outDegree, CAST(coalesce(r.n, 0) AS BIGINT) AS reciprocalLinks
 FROM v LEFT JOIN i ON v.id = i.id LEFT JOIN o ON v.id = o.id LEFT JOIN r ON v.id = r.id
 """
+
+TRIANGLE_COUNT_SQL = """
+WITH v AS (""" + BUILD_GRAPH_SQL + """), e AS (""" + GRAPH_EDGES_SQL + """),
+u AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM e WHERE src <> dst),
+t AS (SELECT u1.a AS x, u1.b AS y, u2.b AS z FROM u u1 JOIN u u2 ON u1.a = u2.a AND u1.b < u2.b
+      JOIN u u3 ON u3.a = u1.b AND u3.b = u2.b),
+c AS (SELECT id, count(*) AS n FROM (SELECT x AS id FROM t UNION ALL SELECT y FROM t UNION ALL SELECT z FROM t)
+      GROUP BY id)
+SELECT v.id, CAST(coalesce(c.n, 0) AS BIGINT) AS triangles FROM v LEFT JOIN c ON v.id = c.id
+"""

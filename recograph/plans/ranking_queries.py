@@ -163,3 +163,37 @@ FROM (""" + INFLUENCE_RANKING_SQL + ") WHERE position <= 20"
 INFLUENTIAL_GAMES_SQL = """
 SELECT position, GameID, Title, PageRankScore, Influence, Rating
 FROM (""" + INFLUENCE_RANKING_SQL + ") WHERE PageRankScore > 0.01"
+
+SCORES_WITH_METADATA_SQL = """
+WITH s AS (""" + PAGERANK_CONVERGED_SQL + """), g AS (""" + gq.BUILD_GRAPH_SQL + """)
+SELECT g.id AS gameId, g.title AS gameTitle, g.rank, s.pageRankScore, g.rating, g.year, g.recommendationCount
+FROM s JOIN g ON s.id = g.id
+"""
+
+SCORES_WITH_IN_DEGREE_SQL = """
+WITH s AS (""" + PAGERANK_CONVERGED_SQL + """), i AS (""" + gq.IN_DEGREES_SQL + """)
+SELECT i.id AS gameId, s.pageRankScore, CAST(i.in_degree AS DOUBLE) AS inDegree FROM i JOIN s ON i.id = s.id
+"""
+
+INFLUENCE_RANKING_STATIC_SQL = INFLUENCE_RANKING_SQL.replace(PAGERANK_CONVERGED_SQL, PAGERANK_STATIC_SQL)
+
+RANKING_COMPARISON_SQL = """
+WITH r AS (""" + INFLUENCE_RANKING_SQL + """),
+l AS (SELECT position, GameID AS pr_game_id, Title AS pr_title, PageRankScore AS pr_score FROM r WHERE position <= 10),
+o AS (SELECT CAST(row_number() OVER (ORDER BY Rank, GameID) AS INTEGER) AS position, GameID AS official_game_id,
+             Title AS official_title, Rank AS official_rank FROM r WHERE Rank >= 1),
+o10 AS (SELECT * FROM o WHERE position <= 10)
+SELECT coalesce(l.position, o10.position) AS position, pr_game_id, pr_title, pr_score,
+       official_game_id, official_title, official_rank
+FROM l FULL OUTER JOIN o10 ON l.position = o10.position
+"""
+
+RANK_CORRELATION_SQL = """
+WITH r AS (SELECT * FROM (""" + INFLUENCE_RANKING_SQL + """) WHERE Rank >= 1),
+a AS (SELECT rank() OVER (ORDER BY Rank) + (count(*) OVER (PARTITION BY Rank) - 1) / 2.0 AS x,
+             rank() OVER (ORDER BY PageRankScore DESC) + (count(*) OVER (PARTITION BY PageRankScore) - 1) / 2.0 AS y
+      FROM r)
+SELECT CAST(count(*) AS BIGINT) AS num_games,
+       CASE WHEN count(*) >= 2 AND stddev_pop(x) > 0 AND stddev_pop(y) > 0 THEN corr(x, y) END AS spearman
+FROM a
+"""
