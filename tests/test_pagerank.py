@@ -19,14 +19,14 @@ def scores(df, col="pageRankScore"):
     return {r["id"]: r[col] for r in df.collect()}
 
 
-def test_converged_matches_reference_values(eight):
+def test_converged_matches_known_values(eight):
     got = scores(pagerank_converged(eight.ids(), eight.edges, 0.001))
     assert got == pytest.approx(CONVERGED, abs=1e-8)
     assert sum(got.values()) == pytest.approx(9.0)
 
 
 @pytest.mark.parametrize("rounds,expected", [(30, STATIC_30), (1, STATIC_1)])
-def test_static_matches_reference_values(eight, rounds, expected):
+def test_static_matches_known_values(eight, rounds, expected):
     got = scores(pagerank_static(eight.ids(), eight.edges, rounds))
     assert got == pytest.approx(expected, abs=1e-8)
 
