@@ -11,7 +11,9 @@ Jaccard similarity.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import random
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recograph.operators.graph import distinct_edges
@@ -43,8 +45,6 @@ def co_liked_pairs(catalog: DataFrame, min_support: int = 20) -> DataFrame:
 
 
 def _hash_params(n: int, seed: int) -> list[tuple[int, int]]:
-    import random
-
     rng = random.Random(seed)
     return [(rng.randrange(1, 1 << 31), rng.randrange(0, 1 << 31)) for _ in range(n)]
 
@@ -96,8 +96,6 @@ def two_hop_recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
     path join is on the middle vertex; a heavily recommended middle vertex is
     split across tasks by adaptive skew-join handling.
     """
-    from pyspark.sql import Window
-
     d = distinct_edges(edges)
     first = d.select(F.col("src").alias("a"), F.col("dst").alias("b"))
     second = d.select(F.col("src").alias("b"), F.col("dst").alias("c"))
