@@ -50,18 +50,21 @@ def _hash_params(n: int, seed: int) -> list[tuple[int, int]]:
 
 
 def minhash_signatures(sets: DataFrame, bands: int, rows: int, seed: int = 7) -> DataFrame:
-    """(id, band, key): one bucket key per band, from ``rows`` min-hashes each."""
-    params = _hash_params(bands * rows, seed)
-
-    def universal_hash(a: int, c: int):
-        return lambda x: F.pmod(x * F.lit(a) + F.lit(c), F.lit(2147483647))
+    """(id, band, key): one bucket key per band, from ``rows`` min-hashes each.
 
-    mins = [F.array_min(F.transform("items", universal_hash(a, c))) for a, c in params]
-    keyed = sets.select(
+    Each set is exploded once, every element is hashed by all ``bands *
+    rows`` universal hash functions as plain columns, and the minima per id
+    come from one aggregation, which Spark combines on the map side.
+    """
+    params = _hash_params(bands * rows, seed)
+    elements = sets.select("id", F.explode("items").alias("x"))
+    hashed = elements.select(
         "id",
-        F.array(*[F.xxhash64(*mins[b * rows:(b + 1) * rows]) for b in range(bands)]).alias("keys"),
+        *[F.pmod(F.col("x") * F.lit(a) + F.lit(c), F.lit(2147483647)).alias(f"h{i}") for i, (a, c) in enumerate(params)],
     )
-    return keyed.select("id", F.posexplode("keys").alias("band", "key"))
+    mins = hashed.groupBy("id").agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(len(params))])
+    keys = [F.xxhash64(*[F.col(f"h{b * rows + j}") for j in range(rows)]) for b in range(bands)]
+    return mins.select("id", F.posexplode(F.array(*keys)).alias("band", "key"))
 
 
 def jaccard(sets: DataFrame, pairs: DataFrame) -> DataFrame:
