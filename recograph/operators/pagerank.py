@@ -23,7 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recograph.session import cut_lineage, iterate, loop_settings
+from recograph.session import cut_lineage, graph_loop, iterate, loop_settings
 
 RESET = 0.15
 DAMPING = 1.0 - RESET
@@ -67,6 +67,7 @@ def _spread(state: DataFrame, w: DataFrame) -> DataFrame:
     return state.hint("shuffle_hash").join(w, state["id"] == w["src"])
 
 
+@graph_loop
 def pagerank_converged(
     vertex_ids: DataFrame,
     edges: DataFrame,
@@ -113,6 +114,7 @@ def pagerank_converged(
     return result
 
 
+@graph_loop
 def pagerank_static(
     vertex_ids: DataFrame,
     edges: DataFrame,
@@ -154,6 +156,7 @@ def pagerank_static(
     return result
 
 
+@graph_loop
 def personalized_pagerank(
     edges: DataFrame,
     seed: int = 101,
@@ -201,6 +204,7 @@ def personalized_pagerank(
     return result
 
 
+@graph_loop
 def pagerank_walks(
     vertex_ids: DataFrame,
     edges: DataFrame,

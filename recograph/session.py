@@ -9,6 +9,8 @@ from the last checkpoint and never a failed job.
 
 from __future__ import annotations
 
+import functools
+import inspect
 import tempfile
 import uuid
 from contextlib import contextmanager
@@ -61,26 +63,66 @@ def cut_lineage(df: DataFrame, hold: bool = False) -> DataFrame:
     return out
 
 
+def loop_partitions(spark: SparkSession, edges: DataFrame, rows_per_partition: int = 1_000_000) -> int:
+    """Partitions for an iterative loop over ``edges``.
+
+    About ``rows_per_partition`` edges per partition, at least the cluster's
+    default parallelism, and never more than ``spark.sql.shuffle.partitions``,
+    so a large graph uses the session's setting and a small one does not pay
+    for hundreds of near-empty tasks in every round.
+    """
+    ceiling = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    floor = int(spark.sparkContext.defaultParallelism)
+    wanted = -(-edges.count() // int(rows_per_partition))
+    return max(1, min(ceiling, max(floor, wanted)))
+
+
 @contextmanager
-def loop_settings(spark: SparkSession):
+def loop_settings(spark: SparkSession, partitions: int | None = None):
     """Session settings for iterative rounds, restored on exit.
 
     Adaptive execution is switched off while a loop runs: every round joins
     a state that is already hash-partitioned by vertex with edges that are
     persisted with the same partitioning, so there is no shuffle for AQE to
     coalesce or split, and re-planning each stage only adds latency to every
-    round.  The session's own value is put back afterwards.
+    round.  ``partitions`` (from ``loop_partitions``) sets the shuffle width
+    the loop's aggregations and its source-partitioned edges share.  The
+    session's own values are put back afterwards.
     """
-    key = "spark.sql.adaptive.enabled"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+    settings = {"spark.sql.adaptive.enabled": "false"}
+    if partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(int(partitions))
+    before = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
+def graph_loop(fn):
+    """Run a graph algorithm inside ``loop_settings`` sized by its edges.
+
+    The edges are the function's ``edges`` argument, or the edges of its
+    ``graph`` argument.
+    """
+
+    @functools.wraps(fn)
+    def run(*args, **kwargs):
+        bound = inspect.signature(fn).bind(*args, **kwargs)
+        edges = bound.arguments.get("edges")
+        if edges is None:
+            edges = bound.arguments["graph"].edges
+        spark = edges.sparkSession
+        with loop_settings(spark, loop_partitions(spark, edges)):
+            return fn(*args, **kwargs)
+
+    return run
 
 
 def iterate(
