@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recograph.llm import sharding, simhash, token_store, warc
+from recograph.llm import quality, sharding, simhash, token_store, toxicity, warc
 from recograph.llm.frames import table
 
 
@@ -35,3 +35,26 @@ def tokenized_documents(spark: SparkSession, folder: str, tokenizer_dir: str | N
     """Token counts and checksums of all documents, read back from the token files written."""
     vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_store.read_tokens(token_store.write_tokens(table(spark, folder, "documents"), vocabulary)).withColumnRenamed("id", "doc_id")
+
+
+def _fold(spark: SparkSession, parts: int, id_column: str = "doc_id"):
+    """Which of ``parts`` folds a document belongs to, by the checksum of its id."""
+    return F.crc32(F.col(id_column).cast("string")) % parts
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is good text, with a fifth of the labels held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _fold(spark, 5) == 0
+    labels = quality.training_labels(table(spark, folder, "labels"), "quality", ~held_out)
+    scored = quality.with_quality(docs, quality.fit_quality(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic, with a quarter of the labels held out."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = _fold(spark, 4) == 2
+    labels = quality.training_labels(table(spark, folder, "labels"), "toxic", ~held_out)
+    scored = toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))

@@ -16,14 +16,16 @@ All numbers are little-endian.
 
 from __future__ import annotations
 
+import array
 import functools
 import io
+import os
 import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import regex
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -33,8 +35,6 @@ from recograph.llm.stores import new_file, opened
 from recograph.session import work_path
 
 BLOCK = 1024
-#: The pieces that byte-level BPE of this family encodes one by one.
-PIECES = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
 def pack(values: np.ndarray, share: float = 0.98) -> bytes:
@@ -123,31 +123,53 @@ def read_file(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
             held, ready = [ids[count:]], ready - count
 
 
-class PieceEncoder(dict):
-    """Token ids of text pieces as bytes, encoded on first sight; forgets all when it is full."""
+class TextEncoder(dict):
+    """Encodes texts, remembering the ids (as bytes) of what stands between two spaces.
 
-    def __init__(self, tokenizer_file: str, most: int = 400_000):
+    No token of this family of tokenizers reaches over a single space between
+    two other characters, so such words can be encoded one by one, together
+    with the space before them.  Texts in which white space meets white space
+    there are encoded whole.  The memory forgets all when it is full.
+    """
+
+    def __init__(self, tokenizer_file: str, most: int = 600_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
         self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
         self.tokenizer.encode_special_tokens = True
-
-    def encode(self, text: str) -> np.ndarray:
-        pieces = PIECES.findall(text)
-        try:
-            return np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<u4")
-        except KeyError:
-            new = [p for p in dict.fromkeys(pieces) if p not in self]
-            if len(self) + len(new) > self.most:
-                self.clear()
-                new = list(dict.fromkeys(pieces))
-            for piece, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                self[piece] = np.array(found.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join(map(self.__getitem__, pieces)), "<u4")
+        self.marks = dict(zip(".,", self._coded([".", ","])))
+
+    def _coded(self, texts: list[str]) -> list[bytes]:
+        return [array.array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        new = words - self.keys()
+        if len(self) + len(new) > self.most:
+            self.clear()
+            new = words
+        new = {w for w in new if w and not w[0].isspace() and not w[-1].isspace()}
+        marked = {w for w in new if w[-1] in self.marks and w[:-1].isalpha()}  # the mark is a token of its own
+        plain = list((new - marked) | ({w[:-1] for w in marked} - self.keys()))
+        self.update(zip(plain, self._coded([f" {w}" for w in plain])))
+        self.update((w, self[w[:-1]] + self.marks[w[-1]]) for w in marked)
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        split = [t.split(" ") for t in texts]
+        self._learn(set().union(*(words[1:] for words in split)))
+        found = []
+        for text, words, first in zip(texts, split, self._coded([words[0] for words in split])):
+            try:
+                if len(words) > 1 and (not words[0] or words[0][-1].isspace()):
+                    raise KeyError
+                found.append(b"".join([first, *map(self.__getitem__, words[1:])]))
+            except KeyError:
+                found += self._coded([text])
+        return [np.frombuffer(f, "<u4") for f in found]
 
 
 @functools.lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> PieceEncoder:
+def _encoder(tokenizer_file: str) -> TextEncoder:
     """The worker process's encoder, kept between tasks."""
-    return PieceEncoder(tokenizer_file)
+    return TextEncoder(tokenizer_file)
 
 
 def write_tokens(
@@ -155,8 +177,9 @@ def write_tokens(
 ) -> DataFrame:
     """Encode whole texts and write their ids to files in ascending id order; returns the list of files.
 
-    ``tokenizer_file`` is a byte-level BPE tokenizer whose pieces follow
-    ``PIECES``; every executor must be able to open it.  ``end_id`` follows
+    ``tokenizer_file`` is a byte-level BPE tokenizer that keeps a space with the
+    word after it; every executor must be able to open it.  Strings of special
+    tokens in a text are ordinary text.  ``end_id`` follows
     each document's ids.  Null texts are empty, null ids come first, and
     repeated rows are written each.  Result: ``part``, ``number``, ``file``,
     ``n_docs`` and ``n_tokens``, files in corpus order by (part, number).
@@ -164,16 +187,16 @@ def write_tokens(
     folder = work_path(docs.sparkSession, "tokens")
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
         encoder, end, files, out = _encoder(tokenizer_file), np.array([end_id], "<u4"), [], None
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
-                out = out or TokenWriter(new_file(folder, ".pfor"))
-                out.add(doc_id.as_py(), np.concatenate([encoder.encode(text.as_py() or ""), end]))
-                if out.total >= file_tokens:
-                    files.append(out.close())
-                    out = None
+            for at in range(0, batch.num_rows, 200):
+                ids, texts = (c.to_pylist() for c in batch.slice(at, 200).columns)
+                for doc_id, found in zip(ids, encoder.encode([t or "" for t in texts])):
+                    out = out or TokenWriter(new_file(folder, ".pfor"))
+                    out.add(doc_id, np.concatenate([found, end]))
+                    if out.total >= file_tokens:
+                        files.append(out.close())
+                        out = None
         if out:
             files.append(out.close())
         part = TaskContext.get().partitionId()
