@@ -19,7 +19,6 @@ from __future__ import annotations
 import array
 import functools
 import io
-import os
 import zlib
 from collections.abc import Iterator
 
@@ -123,47 +122,53 @@ def read_file(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
             held, ready = [ids[count:]], ready - count
 
 
+#: Byte-level vocabularies write each byte as a character: printable ones as themselves, the others from 256 on.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_CHARACTERS = dict(zip(sorted(set(range(256)) - _PRINTED), range(256, 512)))
+
+
 class TextEncoder(dict):
-    """Encodes texts, remembering the ids (as bytes) of what stands between two spaces.
+    """Encodes texts, remembering the ids (as bytes) of single words.
 
-    No token of this family of tokenizers reaches over a single space between
-    two other characters, so such words can be encoded one by one, together
-    with the space before them.  Texts in which white space meets white space
-    there are encoded whole.  The memory forgets all when it is full.
+    No token of this family of tokenizers reaches over a single space or line
+    break between two other characters, so words can be encoded one by one,
+    together with the space before them.  Texts in which white space meets
+    white space are encoded whole.  The memory forgets all when it is full.
     """
 
     def __init__(self, tokenizer_file: str, most: int = 600_000):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks already use all cores
         self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
         self.tokenizer.encode_special_tokens = True
-        self.marks = dict(zip(".,", self._coded([".", ","])))
+        self.model = self.tokenizer.model
+        self.marks = {mark: self._coded(mark) for mark in ".,"}
 
-    def _coded(self, texts: list[str]) -> list[bytes]:
-        return [array.array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    def _coded(self, text: str) -> bytes:
+        return array.array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
-    def _learn(self, words: set[str]) -> None:
-        new = words - self.keys()
-        if len(self) + len(new) > self.most:
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= self.most:
             self.clear()
-            new = words
-        new = {w for w in new if w and not w[0].isspace() and not w[-1].isspace()}
-        marked = {w for w in new if w[-1] in self.marks and w[:-1].isalpha()}  # the mark is a token of its own
-        plain = list((new - marked) | ({w[:-1] for w in marked} - self.keys()))
-        self.update(zip(plain, self._coded([f" {w}" for w in plain])))
-        self.update((w, self[w[:-1]] + self.marks[w[-1]]) for w in marked)
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [t.split(" ") for t in texts]
-        self._learn(set().union(*(words[1:] for words in split)))
-        found = []
-        for text, words, first in zip(texts, split, self._coded([words[0] for words in split])):
-            try:
-                if len(words) > 1 and (not words[0] or words[0][-1].isspace()):
-                    raise KeyError
-                found.append(b"".join([first, *map(self.__getitem__, words[1:])]))
-            except KeyError:
-                found += self._coded([text])
-        return [np.frombuffer(f, "<u4") for f in found]
+        if word.isalpha():  # letters are one piece, which the model takes as it is
+            piece = f" {word}".encode().decode("latin-1").translate(_CHARACTERS)
+            found = array.array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+        elif word[-1:] in self.marks and word[:-1].isalpha():  # the mark is a token of its own
+            found = self[word[:-1]] + self.marks[word[-1]]
+        elif not word or word[-1].isspace() or word[word[0] == "\n"].isspace():
+            raise ValueError("white space meets white space")
+        else:
+            found = self._coded(word if word[0] == "\n" else f" {word}")
+        self[word] = found
+        return found
+
+    def encode(self, text: str) -> np.ndarray:
+        first, *words = text.replace("\n", " \n").split(" ")
+        try:
+            if words and (not first or first[-1].isspace()):
+                raise ValueError("white space meets white space")
+            found = b"".join([self._coded(first), *map(self.__getitem__, words)])
+        except ValueError:
+            found = self._coded(text)
+        return np.frombuffer(found, "<u4")
 
 
 @functools.lru_cache(maxsize=1)
@@ -189,14 +194,12 @@ def write_tokens(
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end, files, out = _encoder(tokenizer_file), np.array([end_id], "<u4"), [], None
         for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                ids, texts = (c.to_pylist() for c in batch.slice(at, 200).columns)
-                for doc_id, found in zip(ids, encoder.encode([t or "" for t in texts])):
-                    out = out or TokenWriter(new_file(folder, ".pfor"))
-                    out.add(doc_id, np.concatenate([found, end]))
-                    if out.total >= file_tokens:
-                        files.append(out.close())
-                        out = None
+            for doc_id, text in zip(batch.column(0), batch.column(1)):
+                out = out or TokenWriter(new_file(folder, ".pfor"))
+                out.add(doc_id.as_py(), np.concatenate([encoder.encode(text.as_py() or ""), end]))
+                if out.total >= file_tokens:
+                    files.append(out.close())
+                    out = None
         if out:
             files.append(out.close())
         part = TaskContext.get().partitionId()
