@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recograph.llm import quality, sharding, simhash, token_store, toxicity, warc
+from recograph.llm import decontaminate, mixing, quality, sharding, simhash, token_store, toxicity, warc
 from recograph.llm.frames import table
 
 
@@ -58,3 +58,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = quality.training_labels(table(spark, folder, "labels"), "toxic", ~held_out)
     scored = toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, labels))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark passage found in a document, edited ones included."""
+    found = decontaminate.benchmark_passages(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+#: The mixture to train on: names that aren't listed weigh 1.
+MIX_WEIGHTS = {"domain": {"crawl": 2.0, "reference": 3.0}, "lang": {"en": 3.0}}
+
+
+def mix_levels() -> dict:
+    """Domain, language and source of a document: the first source is the open crawl, the next nine are reference sites."""
+    number = F.regexp_extract("source", r"^src(\d+)$", 1)
+    domain = F.when(number == "0", "crawl").when(F.length(number) == 1, "reference").otherwise("community")
+    return {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
+
+
+def weighted_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents and epochs that meet the target weights with 1.5 times the corpus's tokens."""
+    mixed = mixing.mix(table(spark, folder, "documents"), mix_levels(), MIX_WEIGHTS, share=1.5, epochs=4)
+    return mixed.withColumnRenamed("id", "doc_id")

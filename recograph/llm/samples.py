@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,10 +30,16 @@ def with_text_result(docs: DataFrame, text_column: str, name: str, kind: str, co
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            # Parts of up to 1000 texts or about 4 MB, whatever the batch holds.
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(at)), 0).to_numpy(zero_copy_only=False))
+            start = 0
+            while start < batch.num_rows:
+                done = ends[start - 1] if start else 0
+                end = min(start + 1000, max(start + 1, int(np.searchsorted(ends, done + (1 << 22), "right"))))
+                part = batch.slice(start, end - start)
                 texts = [t or "" for t in part.column(at).to_pylist()]
                 yield pa.RecordBatch.from_arrays([*part.columns, compute(texts)], names)
+                start = end
 
     fields = docs.limit(0).withColumn(name, F.lit(None).cast(kind)).schema
     return docs.mapInArrow(added, fields)
