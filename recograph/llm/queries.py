@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recograph.llm import decontaminate, mixing, quality, sharding, simhash, token_store, toxicity, warc
+from recograph.llm import decontaminate, mixing, quality, repeats, sharding, simhash, token_store, toxicity, warc
 from recograph.llm.frames import table
 
 
@@ -81,3 +81,9 @@ def weighted_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and epochs that meet the target weights with 1.5 times the corpus's tokens."""
     mixed = mixing.mix(table(spark, folder, "documents"), mix_levels(), MIX_WEIGHTS, share=1.5, epochs=4)
     return mixed.withColumnRenamed("id", "doc_id")
+
+
+def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without strings of 200 bytes that occur elsewhere too."""
+    kept = repeats.without_repeats(table(spark, folder, "documents"), 200)
+    return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
