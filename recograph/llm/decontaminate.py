@@ -34,22 +34,25 @@ _FIELDS = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()),
 _LONGEST_RUN = 4
 
 
-def walk(windows: np.ndarray, seed: int) -> np.ndarray:
-    """CGK embedding of each row of word hashes into three times as many places.
-
-    At each place the current word is written, and a coin that depends on the
-    place and the word says whether to move on.  Two sequences that differ by
-    an edit soon fall into step again.
+def sampled_walks(windows: np.ndarray, sizes: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """Words in sampled places of the CGK embeddings of each window: (windows, repetitions, samples).
+
+    Rows of ``windows`` hold ``sizes`` word hashes and then zeros.  At each
+    place of the embedding the current word is written, and a coin that depends
+    on the repetition, the place and the word says whether to move on.  Two
+    sequences that differ by an edit soon fall into step again.  ``shares``
+    (repetitions, samples) says where in twice the window's size to sample.
     """
-    count, size = windows.shape
-    padded = np.hstack([windows, np.zeros((count, 1), np.uint64)])
-    at, rows, out = np.zeros(count, np.int64), np.arange(count), np.empty((count, 3 * size), np.uint64)
-    coins = mixed(np.arange(1, 3 * size + 1, dtype=np.uint64) + np.uint64(seed << 20))
-    for place in range(3 * size):
+    count, repeats = len(windows), len(shares)
+    places = (shares[None] * 2 * sizes[:, None, None]).astype(np.int64)
+    words, at = np.zeros(places.shape, np.uint64), np.zeros((count, repeats), np.int64)
+    padded, rows = np.hstack([windows, np.zeros((count, 1), np.uint64)]), np.arange(count)[:, None]
+    for place in range(2 * int(sizes.max(initial=0))):
         word = padded[rows, at]
-        out[:, place] = word
-        at = np.minimum(size, at + (mixed(word ^ coins[place]) >> np.uint64(63)).astype(np.int64))
-    return out
+        words = np.where(places == place, word[:, :, None], words)
+        coins = mixed(np.arange(repeats, dtype=np.uint64) + np.uint64((place + 1) << 20))
+        at = np.minimum(sizes[:, None], at + (mixed(word ^ coins) >> np.uint64(63)).astype(np.int64))
+    return words
 
 
 def edit_distance(item: list[int], words: list[int], most: int) -> tuple[int, int, int]:
@@ -75,19 +78,24 @@ class ItemIndex:
         self.ids = [i for i, _ in items]
         self.words = [hashes[a:b] for a, b in zip(bounds, bounds[1:])]
         self.allowed = [int(len(w) * (1 - similarity) + 1e-9) for w in self.words]
-        # An edit leaves the walks out of step for a few places; measured on random edits, half of the places differ at the limit.
+        # An edit leaves the walks out of step for a few places; at the limit, up to half of the places are taken to differ.
         self.repeats = math.ceil(math.log(1 - recall) / math.log(1 - 0.5**samples))
         runs = defaultdict(list)  # by length of the run that a match leaves whole
-        sizes = defaultdict(list)
         for i, (words, edits) in enumerate(zip(self.words, self.allowed)):
             if len(words):
                 length = min(_LONGEST_RUN, -(-(len(words) - edits) // (edits + 1)))
                 runs[length] += [(h, i, at) for at, h in enumerate(self._runs(words, length))]
-                sizes[len(words)].append(i)
         self.runs = {length: self._sorted(found) for length, found in runs.items()}
-        self.sizes = dict(sizes)
-        self.places = {n: [np.random.default_rng([n, r]).integers(0, 2 * n, samples) for r in range(self.repeats)] for n in sizes}
-        self.keys = {n: [self._keyed(self.keys_of(np.stack([self.words[i] for i in own]), r), own) for r in range(self.repeats)] for n, own in sizes.items()}
+        self.lengths = np.array([len(w) for w in self.words], np.int64)
+        self.longest = int(self.lengths.max(initial=0))
+        self.shares = np.random.default_rng(len("walks")).random((self.repeats, samples))
+        own = np.flatnonzero(self.lengths)
+        self.keys = [defaultdict(list) for _ in range(self.repeats)]
+        if len(own):
+            texts = np.stack([np.pad(self.words[i], (0, self.longest - len(self.words[i]))) for i in own])
+            for i, keys in zip(own.tolist(), self.keys_of(texts, self.lengths[own]).tolist()):
+                for table, key in zip(self.keys, keys):
+                    table[key].append(i)
 
     @staticmethod
     def _runs(words: np.ndarray, length: int) -> np.ndarray:
@@ -105,24 +113,20 @@ class ItemIndex:
         quick[hashes >> np.uint64(44)] = True
         return hashes, item, at, quick
 
-    @staticmethod
-    def _keyed(keys: np.ndarray, own: list[int]) -> dict[int, list[int]]:
-        found = defaultdict(list)
-        for key, i in zip(keys.tolist(), own):
-            found[key].append(i)
-        return dict(found)
-
-    def keys_of(self, windows: np.ndarray, repeat: int) -> np.ndarray:
-        """Bucket of each window in one repetition: the words in the sampled places of its walk."""
-        places, key = self.places[windows.shape[1]][repeat], np.zeros(len(windows), np.uint64)
-        walked = walk(windows, repeat)
-        for place in places:
-            key = mixed(key + walked[:, place])
-        return key
-
-    def _windows(self, hashes: np.ndarray, bounds: np.ndarray) -> dict[int, np.ndarray]:
-        """Starts of the windows to compare, by size."""
-        found = defaultdict(list)
+    def keys_of(self, windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Buckets of each window, one for each repetition: its size and the words in the sampled places."""
+        found = []
+        for i in range(0, len(windows), 500):
+            words = sampled_walks(windows[i : i + 500], sizes[i : i + 500], self.shares)
+            key = mixed(np.repeat(sizes[i : i + 500, None].astype(np.uint64), self.repeats, axis=1))
+            for sample in range(words.shape[2]):
+                key = mixed(key + words[:, :, sample])
+            found.append(key)
+        return np.concatenate(found) if found else np.zeros((0, self.repeats), np.uint64)
+
+    def _windows(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and sizes of the windows to compare."""
+        found = [np.zeros((0, 2), np.int64)]
         for length, (known, item, at, quick) in self.runs.items():
             runs = self._runs(hashes, length)
             hits = np.flatnonzero(quick[runs >> np.uint64(44)])
@@ -132,30 +136,32 @@ class ItemIndex:
             hits, item_of, at_of = np.repeat(hits, count), item[each], at[each]
             text = np.searchsorted(bounds, hits, "right") - 1
             inside = hits + length <= bounds[text + 1]  # a run doesn't reach into the next text
-            sizes = np.array([len(w) for w in self.words])[item_of]
+            sizes = self.lengths[item_of]
             starts = np.clip(hits - at_of, bounds[text], np.maximum(bounds[text], bounds[text + 1] - sizes))
-            for size in np.unique(sizes[inside]).tolist():
-                found[size].append(starts[inside & (sizes == size)])
-        return {size: np.unique(np.concatenate(starts)) for size, starts in found.items()}
+            found.append(np.stack([starts, sizes], axis=1)[inside])
+        both = np.unique(np.concatenate(found), axis=0)
+        return both[:, 0], both[:, 1]
 
     def match(self, texts: list[str]) -> list[list[dict]]:
         """For each text, its best match with each item that it contains."""
         hashes, bounds = word_hashes(texts)
-        padded = np.concatenate([hashes, np.zeros(max(self.sizes, default=0), np.uint64)])
         found: list[dict] = [{} for _ in texts]
-        for size, starts in self._windows(hashes, bounds).items():
+        starts, sizes = self._windows(hashes, bounds)
+        if len(starts):
             text = np.searchsorted(bounds, starts, "right") - 1
-            places = starts[:, None] + np.arange(size)
-            windows = np.where(places < bounds[text + 1][:, None], padded[places], np.uint64(0))
-            candidates = set()
-            for repeat, table in enumerate(self.keys[size]):
-                for row, key in enumerate(self.keys_of(windows, repeat).tolist()):
-                    candidates.update((row, i) for i in table.get(key, ()))
+            padded = np.concatenate([hashes, np.zeros(self.longest, np.uint64)])
+            places = np.arange(self.longest)
+            inside = (places < sizes[:, None]) & (starts[:, None] + places < bounds[text + 1][:, None])
+            windows = np.where(inside, padded[starts[:, None] + places], np.uint64(0))
+            candidates = {
+                (row, i) for row, keys in enumerate(self.keys_of(windows, sizes).tolist()) for table, key in zip(self.keys, keys) for i in table.get(key, ())
+            }
             for row, i in sorted(candidates):
                 start, end, most = int(bounds[text[row]]), int(bounds[text[row] + 1]), self.allowed[i]
                 first = max(start, int(starts[row]) - most)
+                size = int(sizes[row])
                 words = hashes[first : min(end, int(starts[row]) + size + most)]
-                if (windows[row] == self.words[i]).all():
+                if (windows[row, :size] == self.words[i]).all():
                     best = (0, int(starts[row]) - start, size)
                 else:
                     edits, a, b = edit_distance(self.words[i].tolist(), words.tolist(), most)
