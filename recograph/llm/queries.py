@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recograph.llm import decontaminate, mixing, quality, repeats, sharding, simhash, token_store, toxicity, warc
+from recograph.llm import decontaminate, mixing, quality, repeats, search, sharding, simhash, token_store, toxicity, warc
 from recograph.llm.frames import table
 
 
@@ -37,27 +37,31 @@ def tokenized_documents(spark: SparkSession, folder: str, tokenizer_dir: str | N
     return token_store.read_tokens(token_store.write_tokens(table(spark, folder, "documents"), vocabulary)).withColumnRenamed("id", "doc_id")
 
 
-def _fold(spark: SparkSession, parts: int, id_column: str = "doc_id"):
-    """Which of ``parts`` folds a document belongs to, by the checksum of its id."""
-    return F.crc32(F.col(id_column).cast("string")) % parts
+#: Scores from here on count as a prediction of label 1.
+ACCEPTED = 0.3
+
+
+def held_out(folds: int, fold: int, id_column: str = "doc_id") -> Column:
+    """Whether a document's labels are kept for testing, by the checksum of its id."""
+    return F.crc32(F.col(id_column).cast("string")) % folds == fold
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is good text, with a fifth of the labels held out."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    held_out = _fold(spark, 5) == 0
-    labels = quality.training_labels(table(spark, folder, "labels"), "quality", ~held_out)
+    tested = held_out(5, 0)
+    labels = quality.training_labels(table(spark, folder, "labels"), "quality", ~tested)
     scored = quality.with_quality(docs, quality.fit_quality(docs, labels))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", tested.alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is toxic, with a quarter of the labels held out."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    held_out = _fold(spark, 4) == 2
-    labels = quality.training_labels(table(spark, folder, "labels"), "toxic", ~held_out)
+    tested = held_out(4, 2)
+    labels = quality.training_labels(table(spark, folder, "labels"), "toxic", ~tested)
     scored = toxicity.with_toxicity(docs, toxicity.fit_toxicity(docs, labels))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+    return scored.select("doc_id", tested.alias("held_out"), "score", (F.col("score") >= ACCEPTED).cast("int").alias("predicted"))
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,3 +91,9 @@ def repeated_strings_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without strings of 200 bytes that occur elsewhere too."""
     kept = repeats.without_repeats(table(spark, folder, "documents"), 200)
     return kept.select(F.col("id").alias("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best matches among all documents for the text of every fiftieth one."""
+    found = search.search(table(spark, folder, "documents"), F.col("doc_id") % 50 == 0, k=10)
+    return found.select(F.col("query").alias("query_id"), "position", F.col("id").alias("doc_id"), "score")

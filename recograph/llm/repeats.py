@@ -162,8 +162,9 @@ def _compared(opened: DataFrame, length: int, most_together: int) -> DataFrame:
     ``most_together``, their strings are counted one by one instead, which
     Spark can spread over tasks.
     """
+    opened = saved(opened, "open-runs")
     many = opened.groupBy("anchor").count().where(F.col("count") > most_together).select("anchor", F.lit(True).alias("many"))
-    opened = saved(opened.join(many, "anchor", "left"), "open-runs")
+    opened = opened.join(many, "anchor", "left")
 
     def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def repeated(part: pa.Table) -> pa.RecordBatch:

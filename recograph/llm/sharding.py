@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recograph.llm.frames import saved, slots, utf8
@@ -31,6 +31,45 @@ def schedule(items: list[tuple[tuple[str, int], int]], shards: int) -> dict[tupl
     return placed
 
 
+def _placed(rows: DataFrame, shards: int, bundles: int) -> DataFrame:
+    """The schedule for ``rows`` (``group`` and ``size``): shard by group, or by bundle where the group is null."""
+    spark = rows.sparkSession
+    groups = saved(rows.groupBy("group").agg(F.sum("size").alias("size")), "groups")
+    total = groups.agg(F.sum("size")).first()[0] or 0
+    large = F.col("size") * bundles >= F.lit(total)  # so at most `bundles` groups are large
+    own = groups.where(large).select("group", "size").collect()
+    shared = groups.where(~large).groupBy(F.pmod("group", F.lit(bundles)).alias("bundle")).agg(F.sum("size").alias("size")).collect()
+    items = [(("group", r["group"]), r["size"]) for r in own] + [(("bundle", r["bundle"]), r["size"]) for r in shared]
+    rows = [(key if kind == "group" else None, key if kind == "bundle" else None, shard) for (kind, key), shard in schedule(items, shards).items()]
+    return spark.createDataFrame(rows, "_own long, _bundle long, _shard int")
+
+
+def _with_shard(docs: DataFrame, group: Column, placed: DataFrame, bundles: int, name: str) -> DataFrame:
+    """Look up each row's shard; the schedule has two entries per bundle at most, so it can be broadcast."""
+    own = placed.where("_own is not null").select(F.col("_own"), F.col("_shard").alias("_own_shard"))
+    shared = placed.where("_bundle is not null").select("_bundle", F.col("_shard").alias("_bundle_shard"))
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    return (
+        docs.withColumn("_group", group)
+        .join(F.broadcast(own), F.col("_group") == F.col("_own"), "left")
+        .join(F.broadcast(shared), F.pmod("_group", F.lit(bundles)) == F.col("_bundle"), "left")
+        .select(*columns, F.coalesce("_own_shard", "_bundle_shard").alias(name))
+    )
+
+
+def _sizes(docs: DataFrame, text_column: str) -> tuple[Column, Column]:
+    """A document's group of equal texts, and its size."""
+    text = utf8(F.col(text_column))
+    return F.xxhash64(text), (F.octet_length(text) + F.lit(1)).cast("long")  # a collision only keeps two groups together
+
+
+def with_shards(docs: DataFrame, shards: int = 8, name: str = "shard", text_column: str = "text", bundles: int = 16384) -> DataFrame:
+    """``docs`` with the shard of each, so that shards have near equal bytes and equal texts stay together."""
+    group, size = _sizes(docs, text_column)
+    placed = _placed(docs.select(group.alias("group"), size.alias("size")), shards, bundles)
+    return _with_shard(docs, group, placed, bundles, name)
+
+
 def assign_shards(
     docs: DataFrame, shards: int = 8, id_column: str = "doc_id", text_column: str = "text", bundles: int = 16384
 ) -> DataFrame:
@@ -42,29 +81,9 @@ def assign_shards(
     repeated rows and null ids get slots of their own.  If one group of equal
     texts exceeds a fair shard, it has a shard to itself, as far as that goes.
     """
-    spark, text = docs.sparkSession, utf8(F.col(text_column))
-    rows = docs.select(
-        F.col(id_column).alias("id"),
-        (F.octet_length(text) + F.lit(1)).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"),
-        F.xxhash64(text).alias("_group"),  # a collision only keeps two groups together
-    )
-    rows = saved(rows, "sizes")
-    groups = saved(rows.groupBy("_group").agg(F.sum("size").alias("size")), "groups")
-    total = groups.agg(F.sum("size")).first()[0] or 0
-    large = F.col("size") * bundles >= F.lit(total)  # so at most `bundles` groups are large
-    bundle = F.pmod("_group", F.lit(bundles))
-    own = groups.where(large).select("_group", "size").collect()
-    shared = groups.where(~large).groupBy(bundle.alias("bundle")).agg(F.sum("size").alias("size")).collect()
-    items = [(("group", r["_group"]), r["size"]) for r in own] + [(("bundle", r["bundle"]), r["size"]) for r in shared]
-    placed = schedule(items, shards)
-    of = lambda kind: [(k[1], shard) for k, shard in placed.items() if k[0] == kind]
-    own_shard = spark.createDataFrame(of("group"), "_group long, _own int")
-    shared_shard = spark.createDataFrame(of("bundle"), "_bundle long, _shared int")
-    rows = (
-        rows.withColumn("_bundle", bundle)
-        .join(F.broadcast(own_shard), "_group", "left")
-        .join(F.broadcast(shared_shard), "_bundle", "left")
-        .select("id", "size", "text_crc32", F.coalesce("_own", "_shared").alias("shard"))
-    )
+    group, size = _sizes(docs, text_column)
+    rows = saved(docs.select(
+        F.col(id_column).alias("id"), size.alias("size"), F.crc32(utf8(F.col(text_column))).alias("text_crc32"), group.alias("group")
+    ), "sizes")
+    rows = _with_shard(rows, F.col("group"), _placed(rows, shards, bundles), bundles, "shard").drop("group")
     return slots(rows, "shard", ["id", "size", "text_crc32"], "slot")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from recograph.llm.frames import saved, utf8
 from recograph.llm.linked import smallest_reachable
+from recograph.llm.samples import unused, with_text_result
 
 SEED = 42
 MAX_DISTANCE = 2
@@ -164,3 +165,29 @@ def near_duplicates(
     return prints.join(named, "fingerprint", "left").select(
         "id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
     )
+
+
+def first_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents of ``docs``, all columns kept, without near copies.
+
+    Of each group the document with the smallest id stays; if several rows
+    have that id, one of them.  Rows with a null id stay if their group has no
+    other, one for each distinct text.
+    """
+    found = saved(near_duplicates(docs, id_column, text_column), "groups")
+    first = found.where("id = component_id").groupBy("id").agg(F.count(F.lit(1)).alias("times"))
+    once = docs.join(first.where("times = 1").select(F.col("id").alias("_first")), F.col(id_column) == F.col("_first"), "left_semi")
+    # Repeated ids and rows without one are rare, so these reads find little; promised keys make them empty.
+    again = first.where("times > 1").select(F.col("id").alias("_first"))
+    if again.head(1):
+        once = once.unionByName(docs.join(again, F.col(id_column) == F.col("_first"), "left_semi").dropDuplicates([id_column]))
+    if found.where("component_id is null").head(1):
+        alone = found.where("component_id is null").select("fingerprint").distinct()
+        nameless = docs.where(F.col(id_column).isNull()).dropDuplicates([text_column])
+        marked = with_text_result(nameless, text_column, name := unused(docs, "fingerprint"), "string", _hex_fingerprints)
+        once = once.unionByName(marked.join(alone.withColumnRenamed("fingerprint", "_alone"), F.col(name) == F.col("_alone"), "left_semi").drop(name))
+    return once
+
+
+def _hex_fingerprints(texts: list[str]) -> pa.Array:
+    return pa.array([f"{fingerprint(t.encode()):016x}" for t in texts])
