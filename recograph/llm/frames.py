@@ -24,6 +24,11 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def spread(df: DataFrame, most: int = 10_000) -> DataFrame:
+    """A small table of work items, such as files, dealt out with one item a task (several beyond ``most``)."""
+    return df.repartition(max(1, min(most, df.count())))
+
+
 def utf8(text: Column) -> Column:
     """The text as UTF-8 bytes; null counts as empty."""
     return F.coalesce(text, F.lit("")).cast("binary")

@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recograph.llm.frames import saved
+from recograph.llm.frames import saved, spread
 from recograph.llm.rolling import word_hashes
 from recograph.llm.stores import new_file, opened
 from recograph.session import work_path
@@ -164,7 +164,7 @@ class Shard:
         bound = np.bincount(block, weight * self.most[lists], minlength=-(-len(self.ids) // BLOCK)) * (1 + 1e-9)
         order = np.argsort(-bound, kind="stable")
         order = order[bound[order] > 0]
-        ids, scores, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 4
+        ids, scores, done, step = np.zeros(0, np.int64), np.zeros(0), 0, 8
         while done < len(order):
             chosen = order[done : done + step]
             if len(scores) == k:
@@ -182,7 +182,7 @@ class Shard:
                 docs = docs[total[docs] >= np.partition(total[docs], len(docs) - k)[len(docs) - k]]
             ids, scores = np.r_[ids, self.ids[docs]], np.r_[scores, total[docs]]
             best = np.lexsort((ids, -scores))[:k]
-            ids, scores, done, step = ids[best], scores[best], done + step, step * 2
+            ids, scores, done, step = ids[best], scores[best], done + step, step * 4
         return ids, scores
 
 
@@ -193,7 +193,7 @@ def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
 
 
 def search(
-    docs: DataFrame, is_query: Column, k: int = 10, id_column: str = "doc_id", text_column: str = "text", shard_words: int = 4_000_000, query_block: int = 500
+    docs: DataFrame, is_query: Column, k: int = 10, id_column: str = "doc_id", text_column: str = "text", shard_words: int = 4_000_000, query_block: int = 2000
 ) -> DataFrame:
     """The ``k`` documents that match each query best, itself included.
 
@@ -226,6 +226,6 @@ def search(
     # The catalogue of files, not the documents, is paired: each block of queries with each shard.
     files = blocks.agg(F.collect_list("queries").alias("all"))
     pairs = shards.select("file").join(F.broadcast(files)).select("file", F.explode("all").alias("queries"))
-    best = saved(pairs.repartition("file", "queries").sortWithinPartitions("file").mapInArrow(answered, "query long, id long, score double"), "shard-results")
+    best = saved(spread(pairs).mapInArrow(answered, "query long, id long, score double"), "shard-results")
     position = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
     return best.withColumn("position", position).where(F.col("position") <= k).select("query", "position", "id", "score")

@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from recograph.llm.frames import saved
+from recograph.llm.frames import saved, spread
 from recograph.llm.stores import new_file, opened
 from recograph.session import work_path
 
@@ -229,4 +229,4 @@ def read_tokens(files: DataFrame) -> DataFrame:
 
     before = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
     starts = files.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
-    return starts.repartition("file").mapInArrow(decoded, "id long, start long, n_tokens long, ids_crc32 long")
+    return spread(starts).mapInArrow(decoded, "id long, start long, n_tokens long, ids_crc32 long")

@@ -21,7 +21,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recograph.llm.frames import saved, utf8
+from recograph.llm.frames import saved, spread, utf8
 from recograph.llm.stores import new_file, opened
 from recograph.session import work_path
 
@@ -218,7 +218,7 @@ def read_archives(files: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, schema=page_schema)
 
     part = "struct<origin: string, number: int, total: long, fields: map<string, string>, block: binary>"
-    read = saved(files.select("file").repartition("file").mapInArrow(parsed, f"page struct<{_PAGE}>, part {part}"), "archive-records")
+    read = saved(spread(files.select("file")).mapInArrow(parsed, f"page struct<{_PAGE}>, part {part}"), "archive-records")
     whole = read.where("page is not null").select("page.*")
     segments = read.where("part is not null").select("part.*")
     grouped = segments.groupBy("origin").agg(F.collect_list(F.struct("number", "total", "fields", "block")).alias("parts"))
