@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 RATING_BUCKETS = [(8.0, "Excelente"), (7.0, "Muito Bom"), (6.0, "Bom")]
 RATING_DEFAULT = "Aceitável"
 
+# Text that counts as a number.
+DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 # Influence buckets (strict lower bounds on the PageRank score) and labels.
 INFLUENCE_BUCKETS = [(1.5, "Muito Alta"), (1.0, "Alta"), (0.5, "Média")]
 INFLUENCE_DEFAULT = "Baixa"
@@ -31,7 +34,8 @@ def _col(c: str | Column) -> Column:
 def safe_cast(c: str | Column, source: T.DataType, target: T.DataType) -> Column:
     """Cast ``c`` from ``source`` to ``target`` without ever failing.
 
-    Values that do not convert or overflow become NULL.  Decimal text going to
+    Values that do not convert or overflow become NULL, and so does text that
+    is no decimal number, such as ``"12d"`` or ``"NaN"``.  Decimal text going to
     an integer type is truncated toward zero (``"12.7"`` gives 12), which a
     plain string-to-int ``try_cast`` would reject.
     """
@@ -50,6 +54,8 @@ def safe_cast(c: str | Column, source: T.DataType, target: T.DataType) -> Column
                 for f in target.fields
             ]),
         )
+    if isinstance(target, T.NumericType) and isinstance(source, T.StringType):
+        c = F.when(c.rlike(DECIMAL_NUMBER), c)
     if isinstance(target, (T.IntegerType, T.LongType, T.ShortType)) and isinstance(source, T.StringType):
         name = target.simpleString()
         return F.coalesce(c.try_cast(name), c.try_cast("double").try_cast(name))

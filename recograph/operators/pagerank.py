@@ -170,7 +170,8 @@ def personalized_pagerank(
     propagated deltas d_0 = 0.15 at the seed, d_{k+1} = 0.85 * W d_k.  Mass
     reaching a sink is lost.  The remaining error after round k is at most
     mass(d_k) * 0.85 / 0.15; iteration stops once that bound is below
-    ``tolerance`` times the mass found so far.  Returns (id, score) for every
+    ``tolerance`` times the mass found so far and the last rounds reached no
+    new vertex.  Returns (id, score) for every
     vertex reachable from the seed, the seed included.
     """
     spark = edges.sparkSession
@@ -185,10 +186,14 @@ def personalized_pagerank(
             (F.lit(DAMPING) * F.sum(F.when(~F.col("own"), F.col("d") * F.col("w")).otherwise(F.lit(0.0)))).alias("d"),
         )
 
+    reached = 0
+
     def done(state: DataFrame, _: int) -> bool:
-        row = state.agg(F.sum("d").alias("m"), F.sum("p").alias("p")).first()
+        nonlocal reached
+        row = state.agg(F.sum("d").alias("m"), F.sum("p").alias("p"), F.count(F.lit(1)).alias("n")).first()
         mass, found = row["m"] or 0.0, row["p"] or 0.0
-        return mass * DAMPING / RESET <= tol * max(found, RESET)
+        grown, reached = row["n"] > reached, row["n"]
+        return not grown and mass * DAMPING / RESET <= tol * max(found, RESET)
 
     start = spark.range(1).select(F.lit(seed).cast("long").alias("id"), F.lit(0.0).alias("p"), F.lit(RESET).alias("d"))
     try:

@@ -11,7 +11,6 @@ Jaccard similarity.
 
 from __future__ import annotations
 
-import random
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,25 +43,20 @@ def co_liked_pairs(catalog: DataFrame, min_support: int = 20) -> DataFrame:
     return counted.filter(F.col("support") >= int(min_support))
 
 
-def _hash_params(n: int, seed: int) -> list[tuple[int, int]]:
-    rng = random.Random(seed)
-    return [(rng.randrange(1, 1 << 31), rng.randrange(0, 1 << 31)) for _ in range(n)]
-
-
 def minhash_signatures(sets: DataFrame, bands: int, rows: int, seed: int = 7) -> DataFrame:
     """(id, band, key): one bucket key per band, from ``rows`` min-hashes each.
 
     Each set is exploded once, every element is hashed by all ``bands *
-    rows`` universal hash functions as plain columns, and the minima per id
+    rows`` hash functions as plain columns, and the minima per id
     come from one aggregation, which Spark combines on the map side.
     """
-    params = _hash_params(bands * rows, seed)
+    hashes = range(bands * rows)
     elements = sets.select("id", F.explode("items").alias("x"))
     hashed = elements.select(
         "id",
-        *[F.pmod(F.col("x") * F.lit(a) + F.lit(c), F.lit(2147483647)).alias(f"h{i}") for i, (a, c) in enumerate(params)],
+        *[F.xxhash64(F.lit(seed), F.lit(i), F.col("x")).alias(f"h{i}") for i in hashes],
     )
-    mins = hashed.groupBy("id").agg(*[F.min(f"h{i}").alias(f"h{i}") for i in range(len(params))])
+    mins = hashed.groupBy("id").agg(*[F.min(f"h{i}").alias(f"h{i}") for i in hashes])
     keys = [F.xxhash64(*[F.col(f"h{b * rows + j}") for j in range(rows)]) for b in range(bands)]
     return mins.select("id", F.posexplode(F.array(*keys)).alias("band", "key"))
 

@@ -79,3 +79,25 @@ def tag_influence(chosen: DataFrame, ranking: DataFrame, taxonomy: DataFrame) ->
         "avg_score", "max_score",
         (-F.col("best.neg")).cast("long").alias("top_game_id"),
     )
+
+
+def tag_cooccurrence(catalog: DataFrame, taxonomy: DataFrame) -> DataFrame:
+    """Pairs of taxonomy tags that games carry together, with support and Jaccard similarity.
+
+    Tags are matched by (kind, id), and each game counts once per tag.  A
+    game has few tags, so the pairs within games stay few.
+    """
+    tagged = (
+        tag_occurrences(catalog).filter(F.col("id").isNotNull())
+        .join(taxonomy.select("kind", "type_id"), ["kind", "type_id"], "left_semi")
+        .select("id", "type_id").distinct()
+    )
+    counts = tagged.groupBy("type_id").agg(F.count(F.lit(1)).alias("games"))
+    named = taxonomy.select("type_id", "kind", "name").join(counts, "type_id")
+    side = lambda s: named.select(*[F.col(c).alias(f"{c}_{s}") for c in named.columns])
+    pairs = tagged.select("id", F.col("type_id").alias("type_id_a")).join(tagged.select("id", F.col("type_id").alias("type_id_b")), "id")
+    support = pairs.filter("type_id_a < type_id_b").groupBy("type_id_a", "type_id_b").agg(F.count(F.lit(1)).alias("support"))
+    return support.join(side("a"), "type_id_a").join(side("b"), "type_id_b").select(
+        "type_id_a", "kind_a", "name_a", "type_id_b", "kind_b", "name_b", "support",
+        (F.col("support") / (F.col("games_a") + F.col("games_b") - F.col("support"))).alias("jaccard"),
+    )
