@@ -160,6 +160,7 @@ def chosen_row_key(num_reviews: Column, rank: Column, title: Column) -> list[Col
 def dedup_catalog(catalog: DataFrame, columns: list[str] | None = None, copies: bool = True) -> DataFrame:
     """One row per non-NULL id: the chosen row's ``columns`` plus ``copies``.
 
+    Rows that are still tied after ``chosen_row_key`` go by the longest list.
     The choice is a ``min`` over a struct of (sort key, payload), which Spark
     aggregates partially on the map side, so a hot id is reduced before it is
     shuffled.  The payload is part of the struct, which makes the choice
@@ -167,6 +168,8 @@ def dedup_catalog(catalog: DataFrame, columns: list[str] | None = None, copies:
     """
     columns = [c for c in (columns or CATALOG_COLUMNS) if c != "id"]
     key = chosen_row_key(F.col("num_reviews"), F.col("rank"), F.col("title"))
+    if "fans_liked" in catalog.columns:
+        key.append((-recommendation_count("fans_liked")).alias("_k6"))
     best = F.min(F.struct(*key, *[F.col(c) for c in columns])).alias("_best")
     aggs = [best]
     if copies:
@@ -175,14 +178,15 @@ def dedup_catalog(catalog: DataFrame, columns: list[str] | None = None, copies:
     return out.select("id", *[F.col("_best").getField(c).alias(c) for c in columns], *(["copies"] if copies else []))
 
 
-def quality_report(catalog: DataFrame, placeholder_ids: DataFrame) -> DataFrame:
+def quality_report(records: DataFrame, placeholder_ids: DataFrame) -> DataFrame:
     """Counts of every kind of dirt that changes the graph or the ranking.
 
-    ``placeholder_ids`` is the frame of placeholder vertices of the graph.
+    ``records`` are the nested rows, since a missing struct and a struct of
+    missing values are different rows; ``placeholder_ids`` is the frame of placeholder vertices of the graph.
     One aggregation pass over the catalogue, plus scalar subqueries for the
     distinct-row and placeholder counts.
     """
-    fl = F.col("fans_liked")
+    catalog, fl = flatten_catalog(records), F.col("fans_liked")
     non_null = F.filter(fl, lambda x: x.isNotNull())
     row_level = catalog.agg(
         F.count(F.lit(1)).alias("rows"),
@@ -197,7 +201,7 @@ def quality_report(catalog: DataFrame, placeholder_ids: DataFrame) -> DataFrame:
         F.count(F.when(F.col("title") == F.lit("Unknown"), 1)).alias("unknown_titles"),
         F.count(F.when(F.col("minplayers") > F.col("maxplayers"), 1)).alias("inverted_players"),
     )
-    distinct_rows = catalog.distinct().agg(F.count(F.lit(1))).scalar()
+    distinct_rows = records.distinct().agg(F.count(F.lit(1))).scalar()
     placeholders = placeholder_ids.agg(F.count(F.lit(1))).scalar()
     return row_level.select(
         F.col("rows").cast("long").alias("rows"),

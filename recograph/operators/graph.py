@@ -51,14 +51,15 @@ def graph_edges(catalog: DataFrame) -> DataFrame:
 
 def graph_vertices(catalog: DataFrame) -> DataFrame:
     """One vertex per non-NULL id from its chosen row; NULL year, rank and rating become 0."""
-    chosen = dedup_catalog(catalog, ["title", "year", "rank", "rating_value", "num_reviews", "fans_liked"], copies=False)
+    counted = catalog.withColumn("recommendationCount", recommendation_count("fans_liked"))
+    chosen = dedup_catalog(counted, ["title", "year", "rank", "rating_value", "recommendationCount"], copies=False)
     return chosen.select(
         "id",
         "title",
         F.coalesce("year", F.lit(0)).cast("int").alias("year"),
         F.coalesce("rating_value", F.lit(0.0)).cast("double").alias("rating"),
         F.coalesce("rank", F.lit(0)).cast("int").alias("rank"),
-        recommendation_count("fans_liked").alias("recommendationCount"),
+        "recommendationCount",
     )
 
 

@@ -65,6 +65,29 @@ def final_ranking(results: DataFrame) -> DataFrame:
     return with_position(kept, ranking_order()).select(*RANKING_COLUMNS)
 
 
+def ranking_drift(before: DataFrame, after: DataFrame, changes: DataFrame, digits: int = 9) -> DataFrame:
+    """Positions and scores of two rankings side by side, with the latest change of each game.
+
+    Games are numbered again by their scores rounded to ``digits`` decimals, so
+    that the order in which Spark adds numbers up does not look like a move.
+    ``changes`` are those of ``feed.latest_changes``.
+    """
+    def numbered(ranking: DataFrame, when: str) -> DataFrame:
+        scores = ranking.select("GameID", F.col("PageRankScore").alias(f"{when}_score"))
+        return with_position(scores, [F.round(f"{when}_score", digits).desc(), F.col("GameID").asc()], f"{when}_position")
+
+    won = changes.select(
+        F.col("id").alias("GameID"),
+        F.when(F.col("deleted"), F.lit("delete")).otherwise(F.lit("upsert")).alias("change"),
+        F.col("stamp.m").alias("msg_id"),
+    )
+    both = numbered(before, "old").join(numbered(after, "new"), "GameID", "full").join(won, "GameID", "left")
+    return both.select(
+        "GameID", "old_position", "new_position", (F.col("old_position") - F.col("new_position")).alias("position_change"),
+        "old_score", "new_score", "change", "msg_id",
+    )
+
+
 def top_games(ranking: DataFrame, k: int = 20) -> DataFrame:
     """The rows with position 1..k."""
     return ranking.filter(F.col("position") <= int(k)).select(*RANKING_COLUMNS).orderBy("position")

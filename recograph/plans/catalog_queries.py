@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recograph.operators import catalog as ops
-from recograph.operators.graph import build_graph
 from recograph.plans import tables
 
 
@@ -37,9 +36,8 @@ def catalog_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the kinds of dirt that change the graph or the ranking."""
-    cat = tables.catalog(spark, data_dir)
-    placeholders = build_graph(cat).vertices.filter("is_placeholder")
-    return ops.quality_report(cat, placeholders)
+    placeholders = tables.graph(spark, data_dir).vertices.filter("is_placeholder")
+    return ops.quality_report(tables.records(spark, data_dir), placeholders)
 
 
 # DuckDB statements over the tables (registered as views under their names)
@@ -92,7 +90,7 @@ FROM e
 CATALOG_DEDUP_SQL = """
 WITH c AS (""" + LOAD_CATALOG_SQL + """),
 r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY num_reviews DESC NULLS LAST,
-                                   rank ASC NULLS LAST, title ASC NULLS LAST, year ASC NULLS FIRST,
+                                   rank ASC NULLS LAST, title ASC NULLS LAST, len(fans_liked) DESC NULLS LAST, year ASC NULLS FIRST,
                                    rating_value ASC NULLS FIRST, fans_liked ASC NULLS FIRST) AS rn,
              count(*) OVER (PARTITION BY id) AS copies
       FROM c WHERE id IS NOT NULL)

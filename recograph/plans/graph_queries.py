@@ -124,7 +124,8 @@ WHERE id IS NOT NULL AND t.dst IS NOT NULL
 GRAPH_VERTICES_SQL = """
 WITH r AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY struct_extract(rating, 'num_of_reviews') DESC NULLS LAST,
-                                 rank ASC NULLS LAST, title ASC NULLS LAST, year ASC NULLS FIRST,
+                                 rank ASC NULLS LAST, title ASC NULLS LAST,
+                                 len(struct_extract(recommendations, 'fans_liked')) DESC NULLS LAST, year ASC NULLS FIRST,
                                  struct_extract(rating, 'rating') ASC NULLS FIRST,
                                  struct_extract(recommendations, 'fans_liked') ASC NULLS FIRST) AS rn
   FROM game_records WHERE id IS NOT NULL)

@@ -9,14 +9,15 @@ titled ``Unknown``, label and number the rows, write the CSV folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from recograph.operators.catalog import enrich_catalog, flatten_catalog, validate_catalog
 from recograph.operators.graph import Graph, build_graph
 from recograph.operators.pagerank import pagerank_converged, pagerank_static
 from recograph.operators.ranking import final_ranking, scores_with_metadata
 from recograph.session import cut_lineage
-from recograph.sources.sinks import write_ranking_csv, write_results_json
+from recograph.sources.catalog import read_catalog_json
+from recograph.sources.sinks import read_ranking_csv, write_ranking_csv, write_results_json
 
 
 class InvalidCatalog(ValueError):
@@ -83,3 +84,9 @@ def run_influence_ranking(
 ) -> DataFrame:
     """The job on nested catalogue records (Parquet or JSON)."""
     return rank_catalog(flatten_catalog(records), tolerance, max_iterations, csv_path, json_path)
+
+
+def rank_json_catalog(spark: SparkSession, json_path: str, csv_path: str, tolerance: float = 0.001) -> DataFrame:
+    """The job from file to file: JSON files that each hold an array of records in, the ranked CSV out and read back."""
+    run_influence_ranking(read_catalog_json(spark, json_path), csv_path, tolerance)
+    return read_ranking_csv(spark, csv_path)
