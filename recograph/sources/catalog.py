@@ -9,6 +9,7 @@ It arrives either as Parquet with typed leaves or as JSON text.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TAG = T.StructType([T.StructField("id", T.LongType()), T.StructField("name", T.StringType())])
@@ -68,15 +69,21 @@ def read_catalog_json(
     multiline: bool = True,
     infer_schema: bool = False,
 ) -> DataFrame:
-    """Catalogue records from JSON, read permissively.
+    """Catalogue records from JSON.
 
     ``multiline=True`` reads files that each hold one JSON array (one row per
-    element); ``multiline=False`` reads JSON Lines, which split across tasks.
-    By default the explicit text-leaf schema is used so that the result does
-    not depend on which values a sample happens to contain; ``infer_schema``
-    lets Spark infer the types instead.
+    element) and fails on a file that is none; ``multiline=False`` reads JSON
+    Lines, which split across tasks.  By default the explicit text-leaf schema
+    is used so that the result does not depend on which values a sample happens
+    to contain; ``infer_schema`` lets Spark infer the types instead.
+
+    Arrays are parsed from whole texts: Spark's multi-line JSON source reads a
+    file again from its start for every number that it is to return as text.
     """
-    reader = spark.read.option("multiLine", multiline).option("mode", "PERMISSIVE")
-    if not infer_schema:
-        reader = reader.schema(RECORD_TEXT_SCHEMA)
-    return reader.json(path)
+    if infer_schema:
+        return spark.read.option("multiLine", multiline).json(path)
+    if not multiline:
+        return spark.read.schema(RECORD_TEXT_SCHEMA).json(path)
+    records = F.from_json("value", T.ArrayType(RECORD_TEXT_SCHEMA))
+    broken = F.raise_error(F.lit("a catalogue file is not a JSON array of records"))
+    return spark.read.text(path, wholetext=True).select(F.inline(F.coalesce(records, broken)))

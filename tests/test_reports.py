@@ -62,6 +62,15 @@ def test_an_unusable_json_catalogue_writes_no_csv(spark, scratch_dir):
     assert not os.path.exists(out)
 
 
+def test_a_broken_json_file_fails_the_job(spark, scratch_dir):
+    source, out = os.path.join(scratch_dir, "broken.json"), os.path.join(scratch_dir, "out")
+    with open(source, "w") as file:
+        file.write('[{"id": 1, "title": "cut o')  # made up for the test
+    with pytest.raises(Exception, match="not a JSON array"):
+        rank_json_catalog(spark, source, out)
+    assert not os.path.exists(out)
+
+
 def test_component_sizes(spark):
     components = spark.createDataFrame([(1, 1), (2, 1), (3, 3), (4, 4), (5, 4)], "id long, component long")
     assert {tuple(r) for r in scc_sizes(components).collect()} == {(1, 2), (3, 1), (4, 2)}
