@@ -215,7 +215,7 @@ def pagerank_walks(
     edges: DataFrame,
     walks_per_vertex: int = 200,
     seed: int = 11,
-    tail: float = 1e-3,
+    tail: float = 0.05,
     batch: int = 3,
     max_rounds: int = 1000,
 ) -> DataFrame:
