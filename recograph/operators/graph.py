@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from recograph.functions.columns import recommendation_count
 from recograph.operators.catalog import dedup_catalog
+from recograph.session import cut_lineage
 
 VERTEX_COLUMNS = ["id", "title", "year", "rating", "rank", "recommendationCount"]
 PLACEHOLDER_TITLE = "Unknown"
@@ -87,6 +88,17 @@ def build_graph(catalog: DataFrame) -> Graph:
     return Graph(all_vertices, edges)
 
 
+def persisted_graph(catalog: DataFrame) -> Graph:
+    """``build_graph`` with both tables written to checkpoints, for jobs that read them several times.
+
+    Checkpoints rather than cached frames: the catalogue is scanned and
+    deduplicated once, and the plans that read the graph start from a plain
+    scan, which keeps per-round planning short in the iterative steps.
+    """
+    g = build_graph(catalog)
+    return Graph(cut_lineage(g.vertices), cut_lineage(g.edges))
+
+
 def in_degrees(edges: DataFrame) -> DataFrame:
     """Incoming edges per target (repeats and self-loops counted); no row for zero."""
     return edges.groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).cast("long").alias("in_degree"))
@@ -173,3 +185,10 @@ def distinct_edges(edges: DataFrame, drop_self_loops: bool = True) -> DataFrame:
     if drop_self_loops:
         e = e.filter(F.col("src") != F.col("dst"))
     return e.distinct()
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Every edge, and its reverse with fwd=false."""
+    return edges.select("src", "dst", F.lit(True).alias("fwd")).unionByName(
+        edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(False).alias("fwd"))
+    )

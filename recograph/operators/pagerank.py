@@ -19,37 +19,22 @@ checkpoints, with one stop test per batch.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recograph.operators.loop_edges import LoopEdges, hot_vertices
 from recograph.session import cut_lineage, graph_loop, iterate, loop_settings
 
 RESET = 0.15
 DAMPING = 1.0 - RESET
 
 
-def weighted_edges(edges: DataFrame, vertex_ids: DataFrame | None = None) -> DataFrame:
-    """Distinct (src, dst, w = multiplicity / out(src), own=false), plus (v, v, NULL, own=true) per vertex.
-
-    Partitioned by ``src`` and persisted; the caller unpersists it.
-    """
-    spark = edges.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+def weighted_edges(edges: DataFrame, vertex_ids: DataFrame) -> LoopEdges:
+    """The distinct edges with w = multiplicity / out(src), laid out for a loop."""
     mult = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
     out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    w = mult.join(out, "src").select(
-        "src", "dst", (F.col("mult") / F.col("out")).alias("w"), F.lit(False).alias("own")
-    )
-    if vertex_ids is not None:
-        own = vertex_ids.select(
-            F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(None).cast("double").alias("w"),
-            F.lit(True).alias("own"),
-        )
-        w = w.unionByName(own)
-    # Persisted with its hash partitioning by source, which each round's join
-    # relies on (a checkpoint would drop the partitioning).
-    return w.repartition(n, "src").persist(StorageLevel.MEMORY_AND_DISK)
+    w = mult.join(out, "src").select("src", "dst", (F.col("mult") / F.col("out")).alias("w"))
+    return LoopEdges(w, vertex_ids, hot_vertices(edges))
 
 
 def _scale_to_count(raw: DataFrame, value: str, out_name: str) -> DataFrame:
@@ -60,13 +45,6 @@ def _scale_to_count(raw: DataFrame, value: str, out_name: str) -> DataFrame:
     return raw.select("id", (F.col(value) * n / s).alias(out_name))
 
 
-def _spread(state: DataFrame, w: DataFrame) -> DataFrame:
-    # A hash join built on the per-vertex state: the edges are already
-    # partitioned by source, so only the (small) state is ever shuffled, and
-    # the edge table is neither sorted nor broadcast in any round.
-    return state.hint("shuffle_hash").join(w, state["id"] == w["src"])
-
-
 @graph_loop
 def pagerank_converged(
     vertex_ids: DataFrame,
@@ -89,11 +67,10 @@ def pagerank_converged(
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be positive; use pagerank_static for a fixed number of rounds")
-    w = weighted_edges(edges, vertex_ids)
     t = float(tolerance)
 
     def step(state: DataFrame, _: int) -> DataFrame:
-        j = _spread(state, w)
+        j = e.leaving(state)
         return j.groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.when(F.col("own"), F.col("raw") + F.col("d")).otherwise(F.lit(0.0))).alias("raw"),
             (F.lit(DAMPING) * F.sum(
@@ -105,12 +82,10 @@ def pagerank_converged(
         return state.filter(F.col("d") > t).isEmpty()
 
     start = vertex_ids.select("id", F.lit(0.0).alias("raw"), F.lit(RESET).alias("d"))
-    try:
+    with weighted_edges(edges, vertex_ids) as e:
         state, _ = iterate(start, step, done, batch, max_rounds, "PageRank")
         raw = state.select("id", (F.col("raw") + F.col("d")).alias("raw"))
         result = cut_lineage(_scale_to_count(raw, "raw", "pageRankScore"))
-    finally:
-        w.unpersist()
     return result
 
 
@@ -131,10 +106,9 @@ def pagerank_static(
     if max_iterations is None or int(max_iterations) <= 0:
         raise ValueError("max_iterations must be positive")
     n = int(max_iterations)
-    w = weighted_edges(edges, vertex_ids)
 
     def step(state: DataFrame, _: int) -> DataFrame:
-        j = _spread(state, w)
+        j = e.leaving(state)
         return j.groupBy(F.col("dst").alias("id")).agg(
             (F.lit(RESET) + F.lit(DAMPING) * F.sum(
                 F.when(~F.col("own"), F.col("r") * F.col("w")).otherwise(F.lit(0.0))
@@ -142,7 +116,7 @@ def pagerank_static(
         )
 
     state = cut_lineage(vertex_ids.select("id", F.lit(1.0).alias("r")))
-    try:
+    with weighted_edges(edges, vertex_ids) as e:
         done_rounds = 0
         with loop_settings(state.sparkSession):
             while done_rounds < n:
@@ -151,8 +125,6 @@ def pagerank_static(
                     done_rounds += 1
                 state = cut_lineage(state)
         result = cut_lineage(_scale_to_count(state, "r", "pageRankScore"))
-    finally:
-        w.unpersist()
     return result
 
 
@@ -176,11 +148,10 @@ def personalized_pagerank(
     """
     spark = edges.sparkSession
     ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
-    w = weighted_edges(edges, ends)
     tol = float(tolerance)
 
     def step(state: DataFrame, _: int) -> DataFrame:
-        j = _spread(state, w)
+        j = e.leaving(state)
         return j.groupBy(F.col("dst").alias("id")).agg(
             F.sum(F.when(F.col("own"), F.col("p") + F.col("d")).otherwise(F.lit(0.0))).alias("p"),
             (F.lit(DAMPING) * F.sum(F.when(~F.col("own"), F.col("d") * F.col("w")).otherwise(F.lit(0.0)))).alias("d"),
@@ -196,7 +167,7 @@ def personalized_pagerank(
         return not grown and mass * DAMPING / RESET <= tol * max(found, RESET)
 
     start = spark.range(1).select(F.lit(seed).cast("long").alias("id"), F.lit(0.0).alias("p"), F.lit(RESET).alias("d"))
-    try:
+    with weighted_edges(edges, ends) as e:
         state, _ = iterate(start, step, done, batch, max_rounds, "personalized PageRank")
         # A seed with no edges has no self-edge and would drop out; it keeps its reset mass.
         scores = state.select("id", (F.col("p") + F.col("d")).alias("score"))
@@ -204,8 +175,6 @@ def personalized_pagerank(
         result = cut_lineage(
             scores.unionByName(seed_row.join(scores.select("id"), "id", "left_anti"))
         )
-    finally:
-        w.unpersist()
     return result
 
 
@@ -234,11 +203,10 @@ def pagerank_walks(
     credited with its expected future visits to its current vertex.
     Returns (id, est_score).
     """
-    w = weighted_edges(edges, vertex_ids)
     r = float(walks_per_vertex)
 
     def step(state: DataFrame, k: int) -> DataFrame:
-        j = _spread(state, w)
+        j = e.leaving(state)
         flow = F.lit(DAMPING) * F.col("alive") * F.col("w")
         moved = j.select(
             "dst", "own",
@@ -257,10 +225,8 @@ def pagerank_walks(
         return alive <= tail * started
 
     start = vertex_ids.select("id", F.lit(0.0).alias("visits"), F.lit(r).alias("alive"))
-    try:
+    with weighted_edges(edges, vertex_ids) as e:
         state, _ = iterate(start, step, done, batch, max_rounds, "random walks")
         est = state.select("id", (F.col("visits") + F.col("alive") / F.lit(RESET)).alias("visits"))
         result = cut_lineage(_scale_to_count(est, "visits", "est_score"))
-    finally:
-        w.unpersist()
     return result

@@ -38,15 +38,15 @@ def total_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def graph_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return g.graph_stats(tables.graph(spark, data_dir))
+    return g.graph_stats(tables.stored_graph(spark, data_dir))
 
 
 def degree_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return g.degree_stats(tables.graph(spark, data_dir).edges)
+    return g.degree_stats(tables.stored_graph(spark, data_dir).edges)
 
 
 def dangling_targets(spark: SparkSession, data_dir: str) -> DataFrame:
-    return g.dangling_targets(tables.graph(spark, data_dir))
+    return g.dangling_targets(tables.stored_graph(spark, data_dir))
 
 
 def reciprocal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,31 +54,31 @@ def reciprocal_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hub_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.hub_threshold(g.total_degrees(tables.graph(spark, data_dir).edges))
+    return st.hub_threshold(g.total_degrees(tables.stored_graph(spark, data_dir).edges))
 
 
 def hubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.hubs(g.total_degrees(tables.graph(spark, data_dir).edges))
+    return st.hubs(g.total_degrees(tables.stored_graph(spark, data_dir).edges))
 
 
 def top_hubs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.top_hubs(tables.graph(spark, data_dir), k=15)
+    return st.top_hubs(tables.stored_graph(spark, data_dir), k=15)
 
 
 def top_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.top_in_degree(tables.graph(spark, data_dir), k=10)
+    return st.top_in_degree(tables.stored_graph(spark, data_dir), k=10)
 
 
 def top_out_degree(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.top_out_degree(tables.graph(spark, data_dir), k=10)
+    return st.top_out_degree(tables.stored_graph(spark, data_dir), k=10)
 
 
 def influence_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.influence_profile(tables.graph(spark, data_dir))
+    return st.influence_profile(tables.stored_graph(spark, data_dir))
 
 
 def scc(spark: SparkSession, data_dir: str) -> DataFrame:
-    return comp.strongly_connected_components(tables.graph(spark, data_dir))
+    return comp.strongly_connected_components(tables.stored_graph(spark, data_dir))
 
 
 def scc_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,24 +94,24 @@ def top_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def structure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    graph = tables.graph(spark, data_dir)
+    graph = tables.stored_graph(spark, data_dir)
     return st.structure_report(graph, comp.strongly_connected_components(graph))
 
 
 def weakly_connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    return comp.weakly_connected_components(tables.graph(spark, data_dir))
+    return comp.weakly_connected_components(tables.stored_graph(spark, data_dir))
 
 
 def hop_distance_from_seed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return comp.hop_distance(tables.graph(spark, data_dir).edges, seed=101)
+    return comp.hop_distance(tables.stored_graph(spark, data_dir).edges, seed=101)
 
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.triangle_count(tables.graph(spark, data_dir))
+    return st.triangle_count(tables.stored_graph(spark, data_dir))
 
 
 def k_core(spark: SparkSession, data_dir: str) -> DataFrame:
-    return st.k_core(tables.graph(spark, data_dir))
+    return st.k_core(tables.stored_graph(spark, data_dir))
 
 
 # DuckDB statements that state what the queries return (see catalog_queries).

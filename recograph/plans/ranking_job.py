@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recograph.operators.catalog import enrich_catalog, flatten_catalog, validate_catalog
-from recograph.operators.graph import Graph, build_graph
+from recograph.operators.graph import Graph, persisted_graph
 from recograph.operators.pagerank import pagerank_converged, pagerank_static
 from recograph.operators.ranking import final_ranking, scores_with_metadata
-from recograph.session import cut_lineage
 from recograph.sources.catalog import read_catalog_json
 from recograph.sources.sinks import read_ranking_csv, write_ranking_csv, write_results_json
 
@@ -37,17 +36,6 @@ def score_graph(graph: Graph, tolerance: float = 0.001, max_iterations: int = 30
     return pagerank_static(graph.ids(), graph.edges, max_iterations=max_iterations)
 
 
-def persisted_graph(catalog: DataFrame) -> Graph:
-    """``build_graph`` with both tables written to checkpoints, for jobs that read them several times.
-
-    Checkpoints rather than cached frames: the catalogue is scanned and
-    deduplicated once, and the plans that read the graph start from a plain
-    scan, which keeps per-round planning short in the iterative steps.
-    """
-    g = build_graph(catalog)
-    return Graph(cut_lineage(g.vertices), cut_lineage(g.edges))
-
-
 def rank_catalog(
     catalog: DataFrame,
     tolerance: float = 0.001,

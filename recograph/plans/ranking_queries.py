@@ -15,36 +15,36 @@ from recograph.sources.sinks import results_json_frame, write_results_json
 
 def pagerank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delta PageRank of every vertex at tolerance 0.001."""
-    g = tables.graph(spark, data_dir)
+    g = tables.stored_graph(spark, data_dir)
     return pr.pagerank_converged(g.ids(), g.edges, tolerance=0.001)
 
 
 def pagerank_static(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every vertex after 30 power-iteration rounds."""
-    g = tables.graph(spark, data_dir)
+    g = tables.stored_graph(spark, data_dir)
     return pr.pagerank_static(g.ids(), g.edges, max_iterations=30)
 
 
 def personalized_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank with every random jump returning to game 101."""
-    return pr.personalized_pagerank(tables.graph(spark, data_dir).edges, seed=101)
+    return pr.personalized_pagerank(tables.stored_graph(spark, data_dir).edges, seed=101)
 
 
 def approx_pagerank_walks(spark: SparkSession, data_dir: str) -> DataFrame:
     """PageRank of every vertex estimated from random walks (200 per vertex)."""
-    g = tables.graph(spark, data_dir)
+    g = tables.stored_graph(spark, data_dir)
     return pr.pagerank_walks(g.ids(), g.edges, walks_per_vertex=200)
 
 
 def scores_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converged scores joined with vertex attributes, placeholders included."""
-    g = tables.graph(spark, data_dir)
+    g = tables.stored_graph(spark, data_dir)
     return rk.scores_with_metadata(g, pr.pagerank_converged(g.ids(), g.edges, tolerance=0.001))
 
 
 def scores_with_in_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Converged score beside in-degree for every recommended vertex."""
-    g = tables.graph(spark, data_dir)
+    g = tables.stored_graph(spark, data_dir)
     return rk.scores_with_in_degree(g.edges, pr.pagerank_converged(g.ids(), g.edges, tolerance=0.001))
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from recograph.operators.catalog import flatten_catalog
-from recograph.operators.graph import Graph, build_graph
+from recograph.operators.graph import Graph, build_graph, persisted_graph
 from recograph.sources.catalog import read_table
 
 
@@ -32,3 +32,8 @@ def taxonomy(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph(spark: SparkSession, data_dir: str) -> Graph:
     """The recommendation graph of the catalogue, placeholders included."""
     return build_graph(catalog(spark, data_dir))
+
+
+def stored_graph(spark: SparkSession, data_dir: str) -> Graph:
+    """The same graph, built once and checkpointed, for queries that read it several times."""
+    return persisted_graph(catalog(spark, data_dir))
