@@ -32,21 +32,21 @@ _EDGES = re.compile(r"^\W+|[\W_]+$")
 
 
 class TermAutomaton:
-    """Matches words against terms with at most one edit, and against word beginnings exactly.
+    """Matches words against terms, and their beginnings against word beginnings, with at most one edit.
 
     A trie node is a number; a state is a set of (node, edits so far).  Terms
-    shorter than ``least_fuzzy`` letters must match exactly.
+    and beginnings shorter than ``least_fuzzy`` letters must match exactly.
     """
 
     def __init__(self, terms: Iterable[str], beginnings: Iterable[str] = (), least_fuzzy: int = 5, most_states: int = 100_000):
         self.next: list[dict[str, int]] = [{}]
         self.ends: dict[int, bool] = {}  # node of a term: whether it may be misspelled
-        self.stems: set[int] = set()
+        self.stems: dict[int, bool] = {}  # the same for beginnings
         self.most_states = most_states
         for term in terms:
             self.ends[self._add(term)] = len(term) >= least_fuzzy
         for stem in beginnings:
-            self.stems.add(self._add(stem))
+            self.stems[self._add(stem)] = len(stem) >= least_fuzzy
         self._forget()
 
     def _add(self, term: str) -> int:
@@ -60,7 +60,7 @@ class TermAutomaton:
 
     def _forget(self) -> None:
         start = frozenset(self._skipped({(0, 0)}))
-        self.states, self.numbers, self.moves, self.found = [start], {start: 0}, [{}], [0.0]
+        self.states, self.numbers, self.moves, self.found, self.begun = [start], {start: 0}, [{}], [0.0], [0.0]
 
     def _skipped(self, state: set[tuple[int, int]]) -> set[tuple[int, int]]:
         """The state with letters of the term left out, as far as edits allow."""
@@ -81,6 +81,7 @@ class TermAutomaton:
             self.moves.append({})
             exact = any(edits == 0 and node in self.ends for node, edits in state)
             self.found.append(DIRECT if exact else MISSPELLED if any(self.ends.get(node) for node, _ in state) else 0.0)
+            self.begun.append(MISSPELLED if any(self.stems.get(node) for node, _ in state) else 0.0)
         self.moves[number][letter] = self.numbers[state]
         return self.numbers[state]
 
@@ -95,13 +96,14 @@ class TermAutomaton:
                 break
         if len(self.states) > self.most_states:
             self._forget()
-        state = 0
+        state, begun = 0, 0.0
         for letter in word:
             move = self.moves[state].get(letter)
             state = self._step(state, letter) if move is None else move
+            begun = begun or self.begun[state]
             if not self.states[state]:
-                return 0.0
-        return self.found[state]
+                return begun
+        return max(begun, self.found[state])
 
 
 class TermCounts(dict):
@@ -185,19 +187,21 @@ def choose_terms(counted: list[tuple[str, int, int]], toxic: int, clean: int, le
     A beginning is taken if at least ``least`` toxic texts have it, and a
     share of them ``times`` that of clean texts.  It is made longer as long as
     nearly all of its toxic texts keep it, and covers all that start with it.
+    Whole words that fulfil the same are terms even if a beginning covers them.
     """
     share = {b: t for b, t, c in counted if t >= least and t / toxic >= times * (c + 0.5) / max(1, clean)}
     longer: dict[str, str] = {}
     for b in share:
         if b[:-1] in share and share[b] >= 0.97 * share[b[:-1]]:
             longer[b[:-1]] = b
-    terms, stems = [], []
+    terms, stems = [b.strip() for b in share if b[-1] == " "], []
     for b in sorted(share, key=len):
         if any(b.startswith(s) for s in stems) or b[:-1] in share and longer.get(b[:-1]) == b:
             continue
         while b in longer:
             b = longer[b]
-        (terms if b[-1] == " " else stems).append(b.strip())
+        if b[-1] != " ":
+            stems.append(b)
     return sorted(set(terms)), sorted(set(stems))
 
 

@@ -6,7 +6,7 @@ from recograph.llm import quality, toxicity
 from recograph.llm.frames import table
 
 
-def test_automaton_allows_one_edit_and_exact_beginnings():
+def test_automaton_allows_one_edit_but_not_in_short_terms():
     automaton = toxicity.TermAutomaton(["insult", "bad"], ["grr"])
     found = {w: automaton.match(w) for w in ("insult", "insullt", "inslt", "nsult", "ins1lt", "insults", "isnult", "insuxxt", "bad", "bat", "ba", "grrowl", "gr", "", "other")}
     exact, near = toxicity.DIRECT, toxicity.MISSPELLED
@@ -14,6 +14,17 @@ def test_automaton_allows_one_edit_and_exact_beginnings():
                      "bad": exact, "bat": 0.0, "ba": 0.0, "grrowl": exact, "gr": 0.0, "": 0.0, "other": 0.0}
 
 
+def test_misspelled_terms_count_beside_longer_forms():
+    uses = {"insult ": 40, "insults ": 12, "insulting ": 8}
+    beginnings = {word[:n] for word in uses for n in range(4, len(word) + 1)}
+    terms, stems = toxicity.choose_terms([(b, sum(n for w, n in uses.items() if w.startswith(b)), 0) for b in sorted(beginnings)], 100, 1000)
+    assert stems == ["insult"] and terms == ["insult", "insulting", "insults"]
+    exact, near = toxicity.DIRECT, toxicity.MISSPELLED
+    for automaton in (toxicity.TermAutomaton(terms, stems), toxicity.TermAutomaton([], stems)):
+        found = {w: automaton.match(w) for w in ("insult", "insulted", "ins1lt", "lnsulted", "inslting", "isnulted", "consult")}
+        assert found == {"insult": exact, "insulted": exact, "ins1lt": near, "lnsulted": near, "inslting": near, "isnulted": 0.0, "consult": 0.0}
+
+
 def test_quoted_terms_count_for_less():
     counts = toxicity.TermCounts(toxicity.TermAutomaton(["insult"]))
     use = lambda text: toxicity.term_use(text, counts)[0]
