@@ -8,10 +8,15 @@ with the item in a few sampled places are candidates.  Walks and samples are
 repeated until a match at the limit is found with the recall asked for.  The
 edit distance of each candidate is then computed exactly.
 
+Each edit can put the walks out of step, so the longer the sequence, the less
+of it agrees.  Long items are therefore looked for by pieces: if at most a fifth
+of an item's words are edited, the same holds for one of its pieces at least.
+The exact comparison is with the whole item.
+
 Windows are only laid where they can match.  Between the words that a match
 may change, at least one run of words is left whole, and its length is known,
-so a window is laid for each run of that length that a text shares with an
-item, at the distance from it that the run has from the item's start.
+so a window is laid for each run of that length that a text shares with a
+piece, at the distance from it that the run has from the piece's start.
 """
 
 from __future__ import annotations
@@ -32,6 +37,9 @@ SIMILARITY = 0.8
 MATCH = "array<struct<item_id: long, distance: int, first_word: int, n_words: int>>"
 _FIELDS = pa.list_(pa.struct([("item_id", pa.int64()), ("distance", pa.int32()), ("first_word", pa.int32()), ("n_words", pa.int32())]))
 _LONGEST_RUN = 4
+_LONGEST_PIECE = 40
+#: Share of places that agree at the limit of edits, for the longest pieces and only dropped words, which disturb the walks most.
+_AGREEING = 1 / 4
 
 
 def sampled_walks(windows: np.ndarray, sizes: np.ndarray, shares: np.ndarray) -> np.ndarray:
@@ -55,47 +63,75 @@ def sampled_walks(windows: np.ndarray, sizes: np.ndarray, shares: np.ndarray) ->
     return words
 
 
-def edit_distance(item: list[int], words: list[int], most: int) -> tuple[int, int, int]:
-    """Least edits between ``item`` and any part of ``words``: (edits, start, end); edits above ``most`` may be cut short."""
-    row = [(0, j) for j in range(len(words) + 1)]
-    for i, own in enumerate(item, 1):
-        new = [(i, 0)]
-        for j, word in enumerate(words, 1):
-            (across, a), (up, b), (left, c) = row[j - 1], row[j], new[-1]
-            new.append(min((across + (own != word), a), (up + 1, b), (left + 1, c)))
-        row = new
-        if min(row)[0] > most:
-            return most + 1, 0, 0
-    end = min(range(len(row)), key=lambda j: (row[j][0], j))
-    return row[end][0], row[end][1], end
+def edit_distances(items: np.ndarray, words: np.ndarray, most: np.ndarray) -> np.ndarray:
+    """Least edits between each row of ``items`` and any part of the same row of ``words``: rows of (edits, start, end).
+
+    Rows of ``items`` and ``words`` end in zeros.  Edits above ``most`` may be cut short.
+    """
+    found = np.stack([most + 1, np.zeros_like(most), np.zeros_like(most)], axis=1)
+    left, sizes, one = np.arange(len(items)), (items != 0).sum(axis=1), np.int64(1 << 32)
+    steps = np.arange(words.shape[1] + 1) * one
+    row = np.tile(np.arange(words.shape[1] + 1), (len(items), 1))  # edits in the upper half, the start in the lower
+    for i in range(items.shape[1] + 1):
+        if i:
+            new = row + one
+            np.minimum(new[:, 1:], row[:, :-1] + (items[left, i - 1, None] != words) * one, out=new[:, 1:])
+            row = np.minimum.accumulate(new - steps, axis=1) + steps
+        edits = row >> 32
+        least = edits.min(axis=1)
+        done = sizes[left] == i
+        if done.any():
+            end = edits[done].argmin(axis=1)
+            found[left[done]] = np.stack([least[done], row[done, end] & (one - 1), end], axis=1)
+        going = ~done & (least <= most[left])
+        if not going.all():
+            left, row, words = left[going], row[going], words[going]
+        if not len(left):
+            break
+    return found
+
+
+def _padded(rows: list[np.ndarray]) -> np.ndarray:
+    """Rows of word hashes, filled up with zeros."""
+    padded = np.zeros((len(rows), max(map(len, rows))), np.uint64)
+    for own, row in zip(padded, rows):
+        own[: len(row)] = row
+    return padded
 
 
 class ItemIndex:
-    """Benchmark items ready for matching; ``recall`` is per match at the limit of edits."""
+    """Benchmark items ready for matching; ``recall`` is per match at the limit of edits that ``SIMILARITY`` sets."""
 
-    def __init__(self, items: list[tuple[int | None, str]], similarity: float = SIMILARITY, samples: int = 3, recall: float = 0.99):
+    def __init__(self, items: list[tuple[int | None, str]], similarity: float = SIMILARITY, samples: int = 2, recall: float = 0.99):
         hashes, bounds = word_hashes([text for _, text in items])
         self.ids = [i for i, _ in items]
         self.words = [hashes[a:b] for a, b in zip(bounds, bounds[1:])]
-        self.allowed = [int(len(w) * (1 - similarity) + 1e-9) for w in self.words]
-        # An edit leaves the walks out of step for a few places; at the limit, up to half of the places are taken to differ.
-        self.repeats = math.ceil(math.log(1 - recall) / math.log(1 - 0.5**samples))
+        self.allowed = np.array([int(len(w) * (1 - similarity) + 1e-9) for w in self.words], np.int64)
+        self.repeats = math.ceil(math.log(1 - recall) / math.log(1 - _AGREEING**samples))
+        pieces = [(i, at, part) for i, words in enumerate(self.words) if len(words) for at, part in self._pieces(words)]
         runs = defaultdict(list)  # by length of the run that a match leaves whole
-        for i, (words, edits) in enumerate(zip(self.words, self.allowed)):
-            if len(words):
-                length = min(_LONGEST_RUN, -(-(len(words) - edits) // (edits + 1)))
-                runs[length] += [(h, i, at) for at, h in enumerate(self._runs(words, length))]
+        for number, (_, _, words) in enumerate(pieces):
+            edits = int(len(words) * (1 - similarity) + 1e-9)
+            length = min(_LONGEST_RUN, -(-(len(words) - edits) // (edits + 1)))
+            runs[length] += [(h, number, at) for at, h in enumerate(self._runs(words, length))]
         self.runs = {length: self._sorted(found) for length, found in runs.items()}
-        self.lengths = np.array([len(w) for w in self.words], np.int64)
+        self.places = [(i, at) for i, at, _ in pieces]
+        self.lengths = np.array([len(words) for _, _, words in pieces], np.int64)
         self.longest = int(self.lengths.max(initial=0))
         self.shares = np.random.default_rng(len("walks")).random((self.repeats, samples))
-        own = np.flatnonzero(self.lengths)
         self.keys = [defaultdict(list) for _ in range(self.repeats)]
-        if len(own):
-            texts = np.stack([np.pad(self.words[i], (0, self.longest - len(self.words[i]))) for i in own])
-            for i, keys in zip(own.tolist(), self.keys_of(texts, self.lengths[own]).tolist()):
+        if pieces:
+            for number, keys in enumerate(self.keys_of(_padded([words for _, _, words in pieces]), self.lengths).tolist()):
                 for table, key in zip(self.keys, keys):
-                    table[key].append(i)
+                    if key:
+                        table[key].append(number)
+
+    @staticmethod
+    def _pieces(words: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """The item in pieces of about the same size, each with its start."""
+        count = -(-len(words) // _LONGEST_PIECE)
+        cuts = [len(words) * i // count for i in range(count + 1)]
+        return [(a, words[a:b]) for a, b in zip(cuts, cuts[1:])]
 
     @staticmethod
     def _runs(words: np.ndarray, length: int) -> np.ndarray:
@@ -114,14 +150,17 @@ class ItemIndex:
         return hashes, item, at, quick
 
     def keys_of(self, windows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        """Buckets of each window, one for each repetition: its size and the words in the sampled places."""
+        """Buckets of each window, one for each repetition: its size and the words in the sampled places.
+
+        0 if a walk had come to its end before a sampled place: all walks agree there.
+        """
         found = []
         for i in range(0, len(windows), 500):
             words = sampled_walks(windows[i : i + 500], sizes[i : i + 500], self.shares)
             key = mixed(np.repeat(sizes[i : i + 500, None].astype(np.uint64), self.repeats, axis=1))
             for sample in range(words.shape[2]):
                 key = mixed(key + words[:, :, sample])
-            found.append(key)
+            found.append(np.where((words == 0).any(axis=2), np.uint64(0), key))
         return np.concatenate(found) if found else np.zeros((0, self.repeats), np.uint64)
 
     def _windows(self, hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,6 +181,27 @@ class ItemIndex:
         both = np.unique(np.concatenate(found), axis=0)
         return both[:, 0], both[:, 1]
 
+    def _compared(self, candidates: list[tuple[int, int, int]], hashes: np.ndarray, bounds: np.ndarray) -> Iterator[tuple]:
+        """Exact results for (text, item, about where the item starts): (text, item) and (edits, first word, words)."""
+        parts: list[list[int]] = []  # text, item, first and last start; starts close together are compared at once
+        for t, i, start in candidates:
+            if parts and parts[-1][:2] == [t, i] and start <= parts[-1][3] + self.allowed[i]:
+                parts[-1][3] = start
+            else:
+                parts.append([t, i, start, start])
+        spans = []
+        for t, i, first, last in parts:
+            size, most = len(self.words[i]), int(self.allowed[i])
+            spans.append((max(int(bounds[t]), first - most), min(int(bounds[t + 1]), last + size + most), t, i))
+        spans.sort(key=lambda s: (s[1] - s[0], s))
+        while spans:
+            block = spans[-max(1, (1 << 15) // (spans[-1][1] - spans[-1][0] + 1)) :]
+            del spans[-len(block) :]
+            items, words = _padded([self.words[i] for _, _, _, i in block]), _padded([hashes[a:b] for a, b, _, _ in block])
+            results = edit_distances(items, words, self.allowed[[i for _, _, _, i in block]])
+            for (first, _, t, i), (edits, a, b) in zip(block, results.tolist()):
+                yield (t, i), (edits, first - int(bounds[t]) + a, b - a)
+
     def match(self, texts: list[str]) -> list[list[dict]]:
         """For each text, its best match with each item that it contains."""
         hashes, bounds = word_hashes(texts)
@@ -153,22 +213,14 @@ class ItemIndex:
             places = np.arange(self.longest)
             inside = (places < sizes[:, None]) & (starts[:, None] + places < bounds[text + 1][:, None])
             windows = np.where(inside, padded[starts[:, None] + places], np.uint64(0))
-            candidates = {
-                (row, i) for row, keys in enumerate(self.keys_of(windows, sizes).tolist()) for table, key in zip(self.keys, keys) for i in table.get(key, ())
-            }
-            for row, i in sorted(candidates):
-                start, end, most = int(bounds[text[row]]), int(bounds[text[row] + 1]), self.allowed[i]
-                first = max(start, int(starts[row]) - most)
-                size = int(sizes[row])
-                words = hashes[first : min(end, int(starts[row]) + size + most)]
-                if (windows[row, :size] == self.words[i]).all():
-                    best = (0, int(starts[row]) - start, size)
-                else:
-                    edits, a, b = edit_distance(self.words[i].tolist(), words.tolist(), most)
-                    best = (edits, first - start + a, b - a)
-                own = found[text[row]]
-                if best[0] <= most and best < own.get(i, (most + 1,)):
-                    own[i] = best
+            candidates = set()
+            for row, keys in enumerate(self.keys_of(windows, sizes).tolist()):
+                for number in {n for table, key in zip(self.keys, keys) for n in table.get(key, ())}:
+                    i, at = self.places[number]
+                    candidates.add((int(text[row]), i, int(starts[row]) - at))
+            for (t, i), best in self._compared(sorted(candidates), hashes, bounds):
+                if best[0] <= self.allowed[i] and best < found[t].get(i, (math.inf,)):
+                    found[t][i] = best
         return [[{"item_id": self.ids[i], "distance": b[0], "first_word": b[1], "n_words": b[2]} for i, b in sorted(own.items())] for own in found]
 
 

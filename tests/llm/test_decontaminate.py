@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pytest
 
 from recograph.llm import decontaminate
 from recograph.llm.rolling import word_hashes
@@ -66,6 +67,23 @@ def test_edited_passages_are_found_and_others_are_not(spark):
     assert kept == {r.doc_id for r in frame.collect()} - {i for i, _ in got}
 
 
+@pytest.mark.parametrize("kind", ["dropped", "replaced", "added"])
+@pytest.mark.parametrize("size", [10, 25, 40, 59, 120, 300])
+def test_recall_at_the_limit_of_edits(size, kind):
+    rng = random.Random(size)
+    text = lambda n: [f"w{rng.randrange(5000)}" for _ in range(n)]
+    items = [text(size) for _ in range(100)]
+    docs = []
+    for item in items:
+        words = list(item)
+        for at in sorted(rng.sample(range(size), size // 5), reverse=True):
+            words[at : at + (kind != "added")] = [] if kind == "dropped" else ["new"]
+        docs.append(" ".join(text(size) + words + text(size)))
+    index = decontaminate.ItemIndex([(i, " ".join(item)) for i, item in enumerate(items)])
+    found = [any(m["item_id"] == i for m in matches) for i, matches in enumerate(index.match(docs))]
+    assert np.mean(found) >= 0.99
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "some text")], "doc_id long, text string")
     items = spark.createDataFrame([], "item_id long, text string")
