@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recograph.llm import decontaminate, mixing, quality, repeats, search, sharding, simhash, token_store, toxicity, warc
+from recograph.llm import decontaminate, licenses, mixing, periodic, quality, repeats, search, sharding, simhash, spelling, token_store, toxicity, warc
 from recograph.llm.frames import table
 
 
@@ -97,3 +97,39 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The ten best matches among all documents for the text of every fiftieth one."""
     found = search.search(table(spark, folder, "documents"), F.col("doc_id") % 50 == 0, k=10)
     return found.select(F.col("query").alias("query_id"), "position", F.col("id").alias("doc_id"), "score")
+
+
+def spelling_variants_of(docs: DataFrame) -> DataFrame:
+    """Words of at least seven letters with their near words and usual forms."""
+    return spelling.spelling_variants(docs, shortest=7, least=2, ratio=10)
+
+
+def periodic_runs_of(docs: DataFrame) -> DataFrame:
+    """Per document: its periodic runs in numbers and checksums, and the checksum of the text without repetitions."""
+    found = periodic.with_runs(docs.select("doc_id", "text"), "found", shortest=24, times=3)
+    # The ratio of two word counts is exact enough to tell any two runs of one text apart.
+    ranked = F.transform("found.runs", lambda r: F.struct((r.length / r.period).alias("times"), -r.start, -r.period, r.alias("run")))
+    lines = F.transform("found.runs", lambda r: F.concat_ws(",", r.start, r.length, r.period))
+    rows = found.select(
+        "doc_id", F.size("found.runs").cast("long").alias("n_runs"), F.array_max(ranked)["run"].alias("best"),
+        F.sha2(F.concat(F.array_join(lines, "\n"), F.when(F.size(lines) > 0, "\n").otherwise("")), 256).alias("runs_sha256"),
+        F.sha2("found.kept", 256).alias("collapsed_sha256"),
+    )
+    return rows.select(
+        "doc_id", "n_runs", "best.start", "best.length", "best.period",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"), "runs_sha256", "collapsed_sha256",
+    )
+
+
+def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that each document names or quotes, with the share of the best matching notice as the score."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = licenses.with_licenses(docs, "found")
+    starts, named = F.col("found.phrases.start"), F.array_sort(F.array_distinct("found.phrases.label"))
+    labels = F.array_sort(F.array_union("found.phrases.label", "found.notices.label"))
+    return found.select(
+        "doc_id", "found.n_words", F.size(starts).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"), F.array_max(starts).alias("last_word"),
+        F.array_join(named, ",").alias("base_labels"), F.array_join(labels, ",").alias("labels"),
+        F.when(F.size(starts) > 0, F.lit(1.0)).otherwise(F.coalesce(F.array_max("found.notices.share"), F.lit(0.0))).alias("score"),
+    )
