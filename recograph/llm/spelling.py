@@ -214,7 +214,7 @@ def near_words(words: DataFrame) -> DataFrame:
     ``words`` holds each ``word`` once with its count ``n``; returns ``word``, ``near`` and ``near_n``.
     """
     many = words.count()
-    depth = min(7, max(2, math.ceil(math.log(max(many, 1) / 5000 + 1, 4))))
+    depth = min(7, max(2, math.ceil(math.log(many / 1500 + 1, 4))))
     groups = letter_groups(words)
 
     def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
