@@ -9,6 +9,8 @@ one copy of its source, and the game's state is sent to every copy.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,22 +29,25 @@ def hot_vertices(edges: DataFrame, most: int = EDGES_PER_COPY) -> DataFrame | No
     both.  At most ``2 * edges / most`` vertices can be hot, so the table is
     small enough to broadcast.
     """
-    if 2 * edges.count() <= most:
+    degrees = total_degrees(edges)
+    if (degrees.agg(F.max("degree")).first()[0] or 0) <= most:
         return None
-    hot = total_degrees(edges).filter(F.col("degree") > most)
-    hot = cut_lineage(hot.select("id", F.ceil(F.col("degree") / most).cast("int").alias("copies")))
-    return None if hot.isEmpty() else hot
+    return cut_lineage(degrees.filter(F.col("degree") > most).select("id", F.ceil(F.col("degree") / most).cast("int").alias("copies")))
 
 
 class LoopEdges:
     """(src, dst, ...) edges, and a flagged edge (v, v, own=true) per id that carries a vertex's own state.
 
     Columns other than ``src`` and ``dst`` are kept; they are NULL on the
-    flagged edges.  ``hot`` comes from ``hot_vertices``.  Use as a context
-    manager: the persisted edges are released at its end.
+    flagged edges.  ``hot`` comes from ``hot_vertices``.  ``finish`` may turn
+    the laid-out edges into others before they are persisted; all edges of a
+    source (and ``copy``, if there are hot vertices) are then in one partition.
+    Use as a context manager: the persisted edges are released at its end.
     """
 
-    def __init__(self, edges: DataFrame, ids: DataFrame, hot: DataFrame | None = None):
+    def __init__(
+        self, edges: DataFrame, ids: DataFrame, hot: DataFrame | None = None, finish: Callable[[DataFrame], DataFrame] = lambda laid: laid
+    ):
         own = ids.select(F.col("id").alias("src"), F.col("id").alias("dst"), F.lit(True).alias("own"))
         laid = edges.withColumn("own", F.lit(False)).unionByName(own, allowMissingColumns=True)
         self.hot, keys = hot, ["src"]
@@ -52,7 +57,7 @@ class LoopEdges:
             laid, keys = laid.withColumn("copy", copy.cast("int")).drop("copies"), ["src", "copy"]
         n = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         # Persisted, not checkpointed: a checkpoint would drop the partitioning that every round relies on.
-        self.edges = laid.repartition(n, *keys).persist(StorageLevel.MEMORY_AND_DISK)
+        self.keys, self.edges = keys, finish(laid.repartition(n, *keys)).persist(StorageLevel.MEMORY_AND_DISK)
 
     def __enter__(self) -> LoopEdges:
         return self
@@ -66,8 +71,7 @@ class LoopEdges:
         A hash join built on the state: the edges are neither shuffled, sorted
         nor broadcast in any round.
         """
-        if self.hot is None:
-            return state.hint("shuffle_hash").join(self.edges, state["id"] == self.edges["src"])
-        copies = F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)
-        sent = state.join(F.broadcast(self.hot), "id", "left").withColumn("to", F.explode(copies)).drop("copies")
-        return sent.hint("shuffle_hash").join(self.edges, (sent["id"] == self.edges["src"]) & (sent["to"] == self.edges["copy"]))
+        if self.hot is not None:
+            copies = F.sequence(F.lit(0), F.coalesce("copies", F.lit(1)) - 1)
+            state = state.join(F.broadcast(self.hot), "id", "left").withColumn("copy", F.explode(copies)).drop("copies")
+        return state.withColumnRenamed("id", "src").hint("shuffle_hash").join(self.edges, self.keys)

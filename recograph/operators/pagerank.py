@@ -6,10 +6,11 @@ that reaches a sink is not redistributed each round (there is one rescale at
 the end).  Neither is textbook PageRank run to convergence, so they are
 implemented exactly as specified rather than by a generic solver.
 
-Layout for scale: repeated edges are folded into one weighted edge
-``w = multiplicity / out(src)`` once, before the loop; every vertex also gets
-a flagged self-edge that carries its own state into the next round.  The
-weighted edges are hash-partitioned by ``src`` and persisted, so a round
+Layout for scale: the edges are hash-partitioned by ``src`` once, before the
+loop.  There repeated edges are folded into one weighted edge
+``w = multiplicity / out(src)``, and every vertex gets an edge to itself whose
+column ``own`` is 1 (0 on all others), which carries its state into the next
+round.  The result is persisted, so a round
 ships only the per-vertex state to the edges, never the edges themselves,
 and sums contributions per target with map-side partial aggregation, which
 absorbs heavily recommended targets.  Each round refers to the previous
@@ -19,7 +20,7 @@ checkpoints, with one stop test per batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recograph.operators.loop_edges import LoopEdges, hot_vertices
@@ -30,11 +31,23 @@ DAMPING = 1.0 - RESET
 
 
 def weighted_edges(edges: DataFrame, vertex_ids: DataFrame) -> LoopEdges:
-    """The distinct edges with w = multiplicity / out(src), laid out for a loop."""
-    mult = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    out = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
-    w = mult.join(out, "src").select("src", "dst", (F.col("mult") / F.col("out")).alias("w"))
-    return LoopEdges(w, vertex_ids, hot_vertices(edges))
+    """The distinct edges with w = multiplicity / out(src), laid out for a loop.
+
+    Folding and counting happen where the edges lie, without further
+    shuffles; only for hot vertices are the edges of all copies counted apart.
+    """
+    hot = hot_vertices(edges)
+
+    def weigh(laid: DataFrame) -> DataFrame:
+        keys = ["src"] if hot is None else ["src", "copy"]
+        folded = laid.groupBy(*keys, "dst").agg(F.count_if(~F.col("own")).alias("mult"), F.max("own").cast("double").alias("own"))
+        out = F.sum("mult").over(Window.partitionBy(*keys))
+        if hot is not None:
+            every = edges.join(F.broadcast(hot.select(F.col("id").alias("src"))), "src").groupBy("src").agg(F.count(F.lit(1)).alias("every"))
+            folded, out = folded.join(F.broadcast(every), "src", "left"), F.coalesce("every", out)
+        return folded.select(*keys, "dst", "own", (F.col("mult") / F.greatest(out, F.lit(1))).alias("w"))
+
+    return LoopEdges(edges.select("src", "dst"), vertex_ids, hot, weigh)
 
 
 def _scale_to_count(raw: DataFrame, value: str, out_name: str) -> DataFrame:
@@ -61,31 +74,28 @@ def pagerank_converged(
     to its own vertex but never forwarded.  ``vertex_ids`` has column ``id``
     and must include every edge endpoint.  Returns (id, pageRankScore).
 
-    The state is (id, raw, d): the self-edge moves raw + d into raw, the
-    other edges carry d * w from sources above the tolerance.  Once no delta
-    exceeds the tolerance, further rounds only fold the last deltas into raw.
+    The state is (id, raw, sent): raw sums the deltas so far, and sent is the
+    last one if it is above the tolerance, else 0.  Once nothing is sent,
+    further rounds change nothing.
     """
     if tolerance <= 0:
         raise ValueError("tolerance must be positive; use pagerank_static for a fixed number of rounds")
     t = float(tolerance)
 
+    target, kept = F.col("dst").alias("id"), F.sum(F.col("own") * F.col("raw")).alias("kept")
+    delta = (DAMPING * F.sum(F.col("w") * F.col("sent"))).alias("d")
+    after = ["id", (F.col("kept") + F.col("d")).alias("raw"), F.when(F.col("d") > t, F.col("d")).otherwise(0.0).alias("sent")]
+
     def step(state: DataFrame, _: int) -> DataFrame:
-        j = e.leaving(state)
-        return j.groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.when(F.col("own"), F.col("raw") + F.col("d")).otherwise(F.lit(0.0))).alias("raw"),
-            (F.lit(DAMPING) * F.sum(
-                F.when(~F.col("own") & (F.col("d") > t), F.col("d") * F.col("w")).otherwise(F.lit(0.0))
-            )).alias("d"),
-        )
+        return e.leaving(state).groupBy(target).agg(kept, delta).select(*after)
 
     def done(state: DataFrame, _: int) -> bool:
-        return state.filter(F.col("d") > t).isEmpty()
+        return state.filter("sent > 0").isEmpty()
 
-    start = vertex_ids.select("id", F.lit(0.0).alias("raw"), F.lit(RESET).alias("d"))
+    start = vertex_ids.select("id", F.lit(RESET).alias("raw"), F.lit(RESET if RESET > t else 0.0).alias("sent"))
     with weighted_edges(edges, vertex_ids) as e:
         state, _ = iterate(start, step, done, batch, max_rounds, "PageRank")
-        raw = state.select("id", (F.col("raw") + F.col("d")).alias("raw"))
-        result = cut_lineage(_scale_to_count(raw, "raw", "pageRankScore"))
+        result = cut_lineage(_scale_to_count(state, "raw", "pageRankScore"))
     return result
 
 
@@ -106,16 +116,12 @@ def pagerank_static(
     if max_iterations is None or int(max_iterations) <= 0:
         raise ValueError("max_iterations must be positive")
     n = int(max_iterations)
+    target, rank = F.col("dst").alias("id"), (RESET + DAMPING * F.sum(F.col("r") * F.col("w"))).alias("r")
 
     def step(state: DataFrame, _: int) -> DataFrame:
-        j = e.leaving(state)
-        return j.groupBy(F.col("dst").alias("id")).agg(
-            (F.lit(RESET) + F.lit(DAMPING) * F.sum(
-                F.when(~F.col("own"), F.col("r") * F.col("w")).otherwise(F.lit(0.0))
-            )).alias("r")
-        )
+        return e.leaving(state).groupBy(target).agg(rank)
 
-    state = cut_lineage(vertex_ids.select("id", F.lit(1.0).alias("r")))
+    state = vertex_ids.select("id", F.lit(1.0).alias("r"))
     with weighted_edges(edges, vertex_ids) as e:
         done_rounds = 0
         with loop_settings(state.sparkSession):
@@ -150,12 +156,11 @@ def personalized_pagerank(
     ends = edges.select(F.col("src").alias("id")).unionByName(edges.select(F.col("dst").alias("id"))).distinct()
     tol = float(tolerance)
 
+    target, found = F.col("dst").alias("id"), F.sum(F.col("own") * (F.col("p") + F.col("d"))).alias("p")
+    delta = (DAMPING * F.sum(F.col("w") * F.col("d"))).alias("d")
+
     def step(state: DataFrame, _: int) -> DataFrame:
-        j = e.leaving(state)
-        return j.groupBy(F.col("dst").alias("id")).agg(
-            F.sum(F.when(F.col("own"), F.col("p") + F.col("d")).otherwise(F.lit(0.0))).alias("p"),
-            (F.lit(DAMPING) * F.sum(F.when(~F.col("own"), F.col("d") * F.col("w")).otherwise(F.lit(0.0)))).alias("d"),
-        )
+        return e.leaving(state).groupBy(target).agg(found, delta)
 
     reached = 0
 
@@ -209,14 +214,11 @@ def pagerank_walks(
         j = e.leaving(state)
         flow = F.lit(DAMPING) * F.col("alive") * F.col("w")
         moved = j.select(
-            "dst", "own",
-            F.when(F.col("own"), F.col("visits") + F.col("alive")).alias("v"),
-            F.when(~F.col("own"), F.floor(flow) + (F.rand(seed + k) < flow - F.floor(flow)).cast("double")).alias("a"),
-        )
-        return moved.groupBy(F.col("dst").alias("id")).agg(
-            F.coalesce(F.sum("v"), F.lit(0.0)).alias("visits"),
-            F.coalesce(F.sum("a"), F.lit(0.0)).alias("alive"),
+            "dst",
+            (F.col("own") * (F.col("visits") + F.col("alive"))).alias("v"),
+            (F.floor(flow) + (F.rand(seed + k) < flow - F.floor(flow)).cast("double")).alias("a"),
         )
+        return moved.groupBy(F.col("dst").alias("id")).agg(F.sum("v").alias("visits"), F.sum("a").alias("alive"))
 
     started = vertex_ids.agg(F.count(F.lit(1))).first()[0] * r
 

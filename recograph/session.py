@@ -144,7 +144,6 @@ def iterate(
     """
     rounds = 0
     with loop_settings(state.sparkSession):
-        state = cut_lineage(state)
         while True:
             for _ in range(max(1, int(batch))):
                 state = step(state, rounds)
