@@ -132,11 +132,13 @@ def mix(
     )
     partial = joined(turns.where("_left > 0"), last).where("_bin <= _last_bin")
     whole_bins = partial.where("_bin < _last_bin")
-    within = Window.partitionBy(*names).orderBy("_turn", "id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    # Rows of one id have their turn together: what was read before it is the sum so far less their own.
+    so_far = Window.partitionBy(*names).orderBy("_turn", "id").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    together = Window.partitionBy(*names, "_turn", "id")
     ending = (
         partial.where("_bin = _last_bin")
-        .withColumn("_until", F.sum("n_tokens").over(Window.partitionBy(*names).orderBy("_turn", "id").rowsBetween(Window.unboundedPreceding, -1)))
-        .where(F.coalesce("_until", F.lit(0)) + F.col("_last_before") < F.col("_left"))
+        .withColumn("_until", F.sum("n_tokens").over(so_far) - F.sum("n_tokens").over(together))
+        .where(F.col("_until") + F.col("_last_before") < F.col("_left"))
     )
     columns = ["id", *names, "epoch", "n_tokens"]
     whole = turns.where("_whole > 0").withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_whole") - 1)))

@@ -12,6 +12,7 @@ repeated words, so it works in any language.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recograph.llm.frames import saved
 from recograph.llm.samples import sampled_texts, with_text_result
 
 #: Bytes by kind: each group's share of a text is a measure.
@@ -64,44 +66,89 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(x @ self.weights[1:] + self.weights[0], -30, 30)))
 
 
-def fit_positive_unlabelled(good: np.ndarray, mixed: np.ndarray, prior: float, rounds: int = 800, rate: float = 0.05, decay: float = 1e-4) -> QualityModel:
-    """Minimise the non-negative risk of ``good`` and ``mixed`` inputs; ``prior`` is the share of good texts in ``mixed``."""
-    mean, scale = mixed.mean(axis=0), mixed.std(axis=0) + 1e-3
-    good, mixed = (np.hstack([np.ones((len(x), 1)), np.clip((x - mean) / scale, -8, 8)]) for x in (good, mixed))
-    weights, first, second = np.zeros(good.shape[1]), 0.0, 0.0
-    sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
-    for step in range(1, rounds + 1):
-        on_good, on_mixed = good @ weights, mixed @ weights
-        bad_risk = np.logaddexp(0, on_mixed).mean() - prior * np.logaddexp(0, on_good).mean()
-        bad_slope = mixed.T @ sigmoid(on_mixed) / len(mixed) - prior * (good.T @ sigmoid(on_good)) / len(good)
-        good_slope = -prior * (good.T @ sigmoid(-on_good)) / len(good)
-        slope = (good_slope + bad_slope if bad_risk >= 0 else -bad_slope) + decay * weights
-        first, second = 0.9 * first + 0.1 * slope, 0.999 * second + 0.001 * slope**2
-        weights = weights - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
+def _standard(x: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
+    return np.hstack([np.ones((len(x), 1)), np.clip((x - mean) / scale, -8, 8)])
+
+
+def fit_positive_unlabelled(
+    good: np.ndarray, over_mixed: Callable[[Callable[[np.ndarray], np.ndarray]], np.ndarray], prior: float, rounds: int = 20, decay: float = 0.1
+) -> QualityModel:
+    """Minimise the non-negative risk of ``good`` inputs and of an unlabelled mixture; ``prior`` is the share of good texts in it.
+
+    ``over_mixed`` gives the sum, over all inputs of the mixture, of what a
+    function makes from a block of them.  With the logistic loss the risk is
+    convex, so a few Newton steps find its minimum.  A step after which the
+    estimated risk on bad texts is negative is halved until it isn't.
+    """
+    n, *moments = np.split(over_mixed(lambda x: np.r_[len(x), x.sum(axis=0), (x**2).sum(axis=0)]), [1, 1 + good.shape[1]])
+    mean = moments[0] / n
+    scale = np.sqrt(np.maximum(0, moments[1] / n - mean**2)) + 1e-3
+    good, size = _standard(good, mean, scale), good.shape[1] + 1
+
+    def mixed_terms(weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Mean loss of calling the mixture bad, with its slope and curvature."""
+
+        def terms(x: np.ndarray) -> np.ndarray:
+            x = _standard(x, mean, scale)
+            z = x @ weights
+            p = 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+            return np.r_[np.logaddexp(0, z).sum(), p @ x, ((x * (p * (1 - p))[:, None]).T @ x).ravel()]
+
+        total = over_mixed(terms) / n
+        return total[0], total[1 : 1 + size], total[1 + size :].reshape(size, size)
+
+    weights, step = np.zeros(size), np.zeros(size)
+    for _ in range(rounds):
+        loss, slope, curve = mixed_terms(weights + step)
+        if loss < prior * np.logaddexp(0, good @ (weights + step)).mean():
+            step /= 2
+            continue
+        weights = weights + step
+        slope = slope - prior * good.mean(axis=0) + decay * weights
+        step = -np.linalg.solve(curve + decay * np.eye(size), slope)
+        step *= min(1, 5 / np.abs(step).max())
+        if np.abs(step).max() < 1e-3:
+            break
     return QualityModel(mean, scale, weights)
 
 
+def summed(measured: DataFrame, of: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all rows' ``inputs`` of what ``of`` makes from blocks of them, added up in Spark."""
+
+    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            if batch.num_rows:
+                total = total + of(batch.column(0).flatten().to_numpy().reshape(batch.num_rows, -1).astype(float))
+        if not np.isscalar(total):
+            yield pa.record_batch([pa.array([total])], ["sums"])
+
+    sums = measured.select("inputs").mapInArrow(partial, "sums array<double>").select(F.posexplode("sums").alias("at", "value"))
+    return np.array([r["value"] for r in sums.groupBy("at").agg(F.sum("value").alias("value")).orderBy("at").collect()])
+
+
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, most_good: int = 10_000, most_mixed: int = 20_000, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, labels: DataFrame, most_good: int = 10_000, id_column: str = "doc_id", text_column: str = "text"
 ) -> QualityModel:
-    """Learn from documents that ``labels`` (``id``, ``label`` 0 or 1) marks 1, and from unlabelled ones.
+    """Learn from documents that ``labels`` (``id``, ``label`` 0 or 1) marks 1, and from all documents as unlabelled ones.
 
-    At most ``most_good`` trusted texts and ``most_mixed`` of all texts are
-    used, drawn evenly.  The class prior is the share of label 1.  Without a
-    trusted text the model gives every text 0.5.
+    At most ``most_good`` trusted texts are used, drawn evenly.  The class
+    prior is the share of label 1.  Without a trusted text the model gives
+    every text 0.5.
     """
     prior = labels.agg(F.avg(F.col("label").cast("double"))).first()[0]
-    measured = lambda frame: np.array([r[0] for r in with_text_result(frame, "text", "inputs", "array<double>", _arrays).select("inputs").collect()])
-    good = measured(sampled_texts(docs, labels, most_good, id_column, text_column, F.col("label") == 1))
+    trusted = with_text_result(sampled_texts(docs, labels, most_good, id_column, text_column, F.col("label") == 1), "text", "inputs", "array<float>", _arrays)
+    good = np.array([r[0] for r in trusted.select("inputs").collect()])
     if not len(good):
         n = inputs([""]).shape[1]
         return QualityModel(np.zeros(n), np.ones(n), np.zeros(n + 1))
-    mixed = measured(sampled_texts(docs, None, most_mixed, id_column, text_column))
-    return fit_positive_unlabelled(good, mixed, prior)
+    texts = docs.select(F.col(text_column).alias("text"))
+    measured = saved(with_text_result(texts, "text", "inputs", "array<float>", _arrays).select("inputs"), "style-measures")
+    return fit_positive_unlabelled(good, lambda of: summed(measured, of), prior)
 
 
 def _arrays(texts: list[str]) -> pa.Array:
-    return pa.array(list(inputs(texts)), pa.list_(pa.float64()))
+    return pa.array(list(inputs(texts).astype(np.float32)), pa.list_(pa.float32()))
 
 
 def with_quality(docs: DataFrame, model: QualityModel, name: str = "score", text_column: str = "text") -> DataFrame:

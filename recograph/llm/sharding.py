@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recograph.llm.frames import saved, slots, utf8
+from recograph.llm.samples import unused
 
 
 def schedule(items: list[tuple[tuple[str, int], int]], shards: int) -> dict[tuple[str, int], int]:
@@ -46,14 +47,15 @@ def _placed(rows: DataFrame, shards: int, bundles: int) -> DataFrame:
 
 def _with_shard(docs: DataFrame, group: Column, placed: DataFrame, bundles: int, name: str) -> DataFrame:
     """Look up each row's shard; the schedule has two entries per bundle at most, so it can be broadcast."""
-    own = placed.where("_own is not null").select(F.col("_own"), F.col("_shard").alias("_own_shard"))
-    shared = placed.where("_bundle is not null").select("_bundle", F.col("_shard").alias("_bundle_shard"))
+    key, own, own_shard, bundle, bundle_shard = (unused(docs, c) for c in ("_group", "_own", "_own_shard", "_bundle", "_bundle_shard"))
+    owns = placed.where("_own is not null").select(F.col("_own").alias(own), F.col("_shard").alias(own_shard))
+    shared = placed.where("_bundle is not null").select(F.col("_bundle").alias(bundle), F.col("_shard").alias(bundle_shard))
     columns = [F.col(f"`{c}`") for c in docs.columns]
     return (
-        docs.withColumn("_group", group)
-        .join(F.broadcast(own), F.col("_group") == F.col("_own"), "left")
-        .join(F.broadcast(shared), F.pmod("_group", F.lit(bundles)) == F.col("_bundle"), "left")
-        .select(*columns, F.coalesce("_own_shard", "_bundle_shard").alias(name))
+        docs.withColumn(key, group)
+        .join(F.broadcast(owns), F.col(key) == F.col(own), "left")
+        .join(F.broadcast(shared), F.pmod(key, F.lit(bundles)) == F.col(bundle), "left")
+        .select(*columns, F.coalesce(own_shard, bundle_shard).alias(name))
     )
 
 

@@ -153,41 +153,53 @@ def near_duplicates(
     has a null name).  An empty table gives an empty result.
     """
     prints = saved(fingerprints(docs, id_column, text_column, words_per_shingle), "fingerprints")
+    rooted = _rooted(prints, max_distance)
+    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
+    named = saved(rooted.join(names, "root").select("fingerprint", "component_id"), "components")
+    return prints.join(named, "fingerprint", "left").select(
+        "id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def _rooted(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each fingerprint's smallest id ``first``, and the ``root`` that all fingerprints of its group share."""
     roots = smallest_reachable(near_links(prints, max_distance))
     firsts = prints.groupBy("fingerprint").agg(F.min("id").alias("first"))
-    rooted = saved(
+    return saved(
         firsts.join(roots, firsts.fingerprint == roots.node, "left")
         .select("fingerprint", "first", F.coalesce("root", "fingerprint").alias("root")),
         "rooted",
     )
-    names = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    named = saved(rooted.join(names, "root").select("fingerprint", "component_id"), "components")
-    return prints.join(named, "fingerprint", "left").select(
-        "id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id"
-    )
 
 
-def first_of_each_group(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def first_of_each_group(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words_per_shingle: int = 3, max_distance: int = MAX_DISTANCE
+) -> DataFrame:
     """The documents of ``docs``, all columns kept, without near copies.
 
-    Of each group the document with the smallest id stays; if several rows
-    have that id, one of them.  Rows with a null id stay if their group has no
-    other, one for each distinct text.
+    Of each group one row stays: that with the smallest id, a null id coming
+    last, or one of them if several rows have that id.  Different texts under
+    one id are different documents, and each can stay.
     """
-    found = saved(near_duplicates(docs, id_column, text_column), "groups")
-    first = found.where("id = component_id").groupBy("id").agg(F.count(F.lit(1)).alias("times"))
-    once = docs.join(first.where("times = 1").select(F.col("id").alias("_first")), F.col(id_column) == F.col("_first"), "left_semi")
-    # Repeated ids and rows without one are rare, so these reads find little; promised keys make them empty.
-    again = first.where("times > 1").select(F.col("id").alias("_first"))
-    if again.head(1):
-        once = once.unionByName(docs.join(again, F.col(id_column) == F.col("_first"), "left_semi").dropDuplicates([id_column]))
-    if found.where("component_id is null").head(1):
-        alone = found.where("component_id is null").select("fingerprint").distinct()
-        nameless = docs.where(F.col(id_column).isNull()).dropDuplicates([text_column])
-        marked = with_text_result(nameless, text_column, name := unused(docs, "fingerprint"), "string", _hex_fingerprints)
-        once = once.unionByName(marked.join(alone.withColumnRenamed("fingerprint", "_alone"), F.col(name) == F.col("_alone"), "left_semi").drop(name))
-    return once
-
-
-def _hex_fingerprints(texts: list[str]) -> pa.Array:
-    return pa.array([f"{fingerprint(t.encode()):016x}" for t in texts])
+    prints = saved(fingerprints(docs, id_column, text_column, words_per_shingle), "fingerprints")
+    order = F.struct(F.col("first").isNull().alias("nameless"), "first", "fingerprint")
+    chosen = _rooted(prints, max_distance).groupBy("root").agg(F.min(order).alias("s")).select("s.first", "s.fingerprint")
+    times = prints.groupBy(F.col("id").alias("first")).agg(F.count(F.lit(1)).alias("times")).where("times > 1 or first is null")
+    chosen = saved(chosen.join(times, chosen["first"].eqNullSafe(times["first"]), "left").select(chosen["first"], "fingerprint", "times"), "chosen")
+    own, mark = unused(docs, "_own_id"), unused(docs, "_own_fingerprint")
+    same_id = F.col(id_column).cast("long").eqNullSafe(F.col(own))
+    single = chosen.where("times is null").select(F.col("first").alias(own))
+    kept = docs.join(single, F.col(id_column).cast("long") == F.col(own), "left_semi")
+    shared = chosen.where("times is not null").select(F.col("first").alias(own), F.col("fingerprint").alias(mark))
+    if not shared.head(1):
+        return kept
+    # An id alone doesn't tell these rows apart, so their fingerprints are worked out again.
+    name = unused(docs, "_fingerprint")
+    rows = docs.join(shared.select(own).distinct(), same_id, "left_semi")
+    rows = with_text_result(rows, text_column, name, "long", lambda texts: _prints(texts, words_per_shingle))
+    rows = rows.join(shared, same_id & (F.col(name) == F.col(mark)), "left_semi").dropDuplicates([id_column, name])
+    return kept.unionByName(rows.drop(name))
+
+
+def _prints(texts: list[str], words_per_shingle: int) -> pa.Array:
+    return pa.array(np.array([fingerprint(t.encode(), words_per_shingle) for t in texts], np.uint64).view(np.int64))

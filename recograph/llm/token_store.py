@@ -19,6 +19,8 @@ from __future__ import annotations
 import array
 import functools
 import io
+import re
+import string
 import zlib
 from collections.abc import Iterator
 
@@ -125,34 +127,65 @@ def read_file(path: str) -> Iterator[tuple[int | None, np.ndarray]]:
 #: Byte-level vocabularies write each byte as a character: printable ones as themselves, the others from 256 on.
 _PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _CHARACTERS = dict(zip(sorted(set(range(256)) - _PRINTED), range(256, 512)))
+_CHARACTERS_OF_SPACE = chr(_CHARACTERS[32])
 
 
-class TextEncoder(dict):
-    """Encodes texts, remembering the ids (as bytes) of single words.
+#: White space as the tokenizer's split pattern sees it, and the parts of a text that it never joins:
+#: a word with the white space before it.
+_SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_PARTS = re.compile(f"[{_SPACES}]*[^{_SPACES}]+|[{_SPACES}]+$")
+
 
-    No token of this family of tokenizers reaches over a single space or line
-    break between two other characters, so words can be encoded one by one,
-    together with the space before them.  Texts in which white space meets
-    white space are encoded whole.  The memory forgets all when it is full.
+class TextEncoder(dict):
+    """Encodes texts, remembering the ids (as bytes) of their parts.
+
+    No token of this family of tokenizers reaches from a word to the white
+    space after it, so words can be encoded one by one, together with the
+    white space before them.  Where that is always one space or line break,
+    which is quick to see, words are looked up without the space.  Texts that
+    hold a special token's string are encoded whole.  The memory forgets all
+    when it is full.
     """
 
-    def __init__(self, tokenizer_file: str, most: int = 600_000):
+    def __init__(self, tokenizer_file: str, most: int = 1_000_000):
         self.tokenizer, self.most = Tokenizer.from_file(tokenizer_file), most
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
-        self.marks = {mark: self._coded(mark) for mark in ".,"}
+        self.marks: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
 
     def _coded(self, text: str) -> bytes:
         return array.array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _part(self, part: str) -> bytes:
+        """The ids of a word with any white space before it."""
+        if part[0] == " " and part[1:].isalpha():
+            return self[part[1:]]
+        if part not in self.parts:
+            if len(self.parts) >= self.most:
+                self.parts.clear()
+            self.parts[part] = self._coded(part)
+        return self.parts[part]
+
+    def _letters(self, piece: str) -> bytes:
+        """The ids of letters with or without a space before them: one piece, which the model takes as it is."""
+        if piece.isascii():
+            piece = piece.replace(" ", _CHARACTERS_OF_SPACE)
+        else:
+            piece = piece.encode().decode("latin-1").translate(_CHARACTERS)
+        return array.array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
+
     def __missing__(self, word: str) -> bytes:
         if len(self) >= self.most:
             self.clear()
-        if word.isalpha():  # letters are one piece, which the model takes as it is
-            piece = f" {word}".encode().decode("latin-1").translate(_CHARACTERS)
-            found = array.array("I", [t.id for t in self.model.tokenize(piece)]).tobytes()
-        elif word[-1:] in self.marks and word[:-1].isalpha():  # the mark is a token of its own
-            found = self[word[:-1]] + self.marks[word[-1]]
+        bare = word.rstrip(string.punctuation)
+        marks = word[len(bare) :]  # marks after letters are a piece of their own
+        if marks and bare.isalpha():
+            found = self[bare] + self._mark(marks)
+        elif bare.isalpha():
+            found = self._letters(f" {bare}")
+        elif bare[:1] == "\n" and bare[1:].isalpha():
+            found = self._mark("\n") + self._letters(bare[1:]) + (self._mark(marks) if marks else b"")
         elif not word or word[-1].isspace() or word[word[0] == "\n"].isspace():
             raise ValueError("white space meets white space")
         else:
@@ -160,14 +193,23 @@ class TextEncoder(dict):
         self[word] = found
         return found
 
+    def _mark(self, marks: str) -> bytes:
+        if marks not in self.marks:
+            if len(self.marks) >= self.most:
+                self.marks.clear()
+            self.marks[marks] = self._coded(marks)
+        return self.marks[marks]
+
     def encode(self, text: str) -> np.ndarray:
+        if any(s in text for s in self.special):
+            return np.frombuffer(self._coded(text), "<u4")
         first, *words = text.replace("\n", " \n").split(" ")
         try:
-            if words and (not first or first[-1].isspace()):
-                raise ValueError("white space meets white space")
-            found = b"".join([self._coded(first), *map(self.__getitem__, words)])
+            if not first or first[-1].isspace():
+                raise ValueError("white space comes first")
+            found = b"".join([self._part(first), *map(self.__getitem__, words)])
         except ValueError:
-            found = self._coded(text)
+            found = b"".join(map(self._part, _PARTS.findall(text)))
         return np.frombuffer(found, "<u4")
 
 
@@ -183,9 +225,9 @@ def write_tokens(
     """Encode whole texts and write their ids to files in ascending id order; returns the list of files.
 
     ``tokenizer_file`` is a byte-level BPE tokenizer that keeps a space with the
-    word after it; every executor must be able to open it.  Strings of special
-    tokens in a text are ordinary text.  ``end_id`` follows
-    each document's ids.  Null texts are empty, null ids come first, and
+    word after it; every executor must be able to open it.  A special token's
+    string in a text becomes that token, as the library has it by default.
+    ``end_id`` follows each document's ids.  Null texts are empty, null ids come first, and
     repeated rows are written each.  Result: ``part``, ``number``, ``file``,
     ``n_docs`` and ``n_tokens``, files in corpus order by (part, number).
     """

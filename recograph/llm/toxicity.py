@@ -209,17 +209,17 @@ def _beginnings(texts: list[str]) -> pa.Array:
     found = []
     for text in texts:
         words = {_EDGES.sub("", t) + " " for t in text.lower().split()}
-        found.append(sorted({w[:n] for w in words for n in range(4, min(len(w), 13) + 1)} | {w for w in words if 4 <= len(w) <= 30}))
+        found.append(sorted({w[:n] for w in words for n in range(4, min(len(w), 13) + 1)} | {w for w in words if w != " "}))
     return pa.array(found, pa.list_(pa.string()))
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_clean: int = 6000, most_terms: int = 20_000, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame, labels: DataFrame, most_toxic: int = 3000, most_clean: int = 6000, id_column: str = "doc_id", text_column: str = "text"
 ) -> ToxicityModel:
     """Learn lexicon and weights from documents that ``labels`` (``id``, ``label`` 0 or 1) marks.
 
     At most ``most_toxic`` and ``most_clean`` texts are used, drawn evenly,
-    and of their word beginnings the ``most_terms`` that most toxic texts use.
+    and every word or beginning of theirs that passes the test of ``choose_terms``.
     Without both kinds of text the lexicon is empty and every score is the
     same: the share of toxic texts, 0 if there are none.
     """
@@ -235,7 +235,7 @@ def fit_toxicity(
         return ToxicityModel((), (), np.array([30.0 if toxic else -30.0, 0, 0, 0, 0]))
     words = with_text_result(sample, "text", "beginnings", "array<string>", _beginnings)
     counted = words.select("toxic", F.explode("beginnings").alias("b")).groupBy("b").agg(F.sum("toxic").alias("t"), F.sum(F.lit(1) - F.col("toxic")).alias("c"))
-    top = counted.where(F.col("t") >= 5).where(F.col("t") / toxic >= 30.0 * (F.col("c") + 0.5) / clean).orderBy(F.desc("t"), "b").limit(most_terms)
+    top = counted.where(F.col("t") >= 5).where(F.col("t") / toxic >= 30.0 * (F.col("c") + 0.5) / clean)
     terms, stems = choose_terms([tuple(r) for r in top.collect()], toxic, clean)
 
     def used(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -1,4 +1,5 @@
-from collections import defaultdict
+import random
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -45,3 +46,29 @@ def test_extremes_and_empty_tables(spark, share):
     frame = spark.createDataFrame([(1, "a b", "a", "en"), (1, "a b", "a", "en"), (2, "c", "b", "en")], "doc_id long, text string, domain string, lang string")
     assert mixing.mix(frame, levels(), {}, share=share, epochs=2).count() == (6 if share else 0)
     assert mixing.mix(frame.limit(0), levels(), {}).count() == 0
+
+
+def test_chosen_documents_equal_reading_in_order(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BINS", 16)
+    rng = random.Random(6)
+    docs = [(rng.randrange(250), "w " * rng.randrange(9), rng.choice(["a", "b", None]), "en") for _ in range(400)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, domain string, lang string")
+    found = Counter((r.id, r.domain, r.epoch, r.n_tokens) for r in mixing.mix(frame, levels(), {"domain": {"a": 3.0}}, share=0.7, epochs=2).collect())
+    sizes = Counter()
+    for _, text, domain, _ in docs:
+        sizes[domain] += text.count("w")
+    leaves = spark.createDataFrame([(d, "en", n) for d, n in sizes.items()], "domain string, lang string, tokens long")
+    budgets = {r.domain: r.budget for r in mixing.budgets(leaves, ["domain", "lang"], {"domain": {"a": 3.0}}, F.lit(0.7 * sum(sizes.values())), 2).collect()}
+    expected = Counter()
+    for domain, budget in budgets.items():
+        own = [(i, text.count("w")) for i, text, d, _ in docs if d == domain]
+        whole = min(2, budget // sizes[domain])
+        expected.update((i, domain, epoch, n) for epoch in range(whole) for i, n in own)
+        ids = spark.createDataFrame([(i,) for i in {i for i, _ in own}], "id long")
+        turn = {r.id: r.turn for r in ids.select("id", F.xxhash64(F.lit(42), F.lit(whole).cast("int"), "id").alias("turn")).collect()}
+        left = budget - whole * sizes[domain]
+        for i in sorted(turn, key=lambda i: ((turn[i] >> 20) % 16, turn[i], i)):
+            if left > 0:
+                expected.update((i, domain, whole, n) for j, n in own if j == i)
+            left -= sum(n for j, n in own if j == i)
+    assert found == expected

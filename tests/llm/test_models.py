@@ -37,7 +37,7 @@ def test_quoted_terms_count_for_less():
 def test_unlabelled_data_and_a_prior_separate_the_classes():
     rng = np.random.default_rng(1)
     good, bad = rng.normal(1, 1, (3000, 3)), rng.normal(-2, 1, (1000, 3))
-    model = quality.fit_positive_unlabelled(good[:1000], np.vstack([good[1000:], bad]), prior=2 / 3)
+    model = quality.fit_positive_unlabelled(good[:1000], lambda of: of(np.vstack([good[1000:], bad])), prior=2 / 3)
     score = lambda x: np.hstack([np.ones((len(x), 1)), (x - model.mean) / model.scale]) @ model.weights > 0
     assert score(good).mean() > 0.95 and score(bad).mean() < 0.05
 

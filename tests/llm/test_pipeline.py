@@ -1,3 +1,5 @@
+import random
+
 import corpus_pipeline
 from recograph.llm.frames import table
 
@@ -22,3 +24,32 @@ def test_rows_without_ids_and_repeated_ids(spark):
     rows = [(1, text), (2, text), (3, "another text that differs in all words"), (3, "another text that differs in all words"), (None, "words of a row without an id"), (None, text)]
     kept = first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[4]], key=str)
+
+
+def test_different_texts_under_one_id_are_not_lost(spark):
+    from recograph.llm.simhash import first_of_each_group
+
+    a, b = "one two three four five six seven", "another text that differs in all of its words"
+    rows = [(1, a, 0, 0), (2, a, 1, 1), (1, b, 2, 2), (3, b, 3, 3), (4, None, 4, 4)]
+    kept = first_of_each_group(spark.createDataFrame(rows, "doc_id long, text string, _first int, _own_id int")).collect()
+    assert set(map(tuple, kept)) == {rows[0], rows[2], rows[4]} and len(kept) == 3
+
+
+def test_run_on_odd_documents_and_on_none(spark, scratch_dir):
+    # Made-up documents with a column that has a name the stages use themselves.
+    rng = random.Random(2)
+    words = "the of and house river morning green stone walked slowly under bright sky with old friends near water".split()
+    text = lambda: " ".join(rng.choice(words) for _ in range(80)).capitalize() + "."
+    docs = [(i, text(), "en", "src1", 0, i) for i in range(60)]
+    docs += [(None, text(), None, None, None, 1), (5, None, "en", "src1", 0, 2), (5, "", "en", "src1", 0, 3), docs[7]]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, _group int"
+    for name, rows in (("some", docs), ("none", [])):
+        folder = f"{scratch_dir}/{name}"
+        spark.createDataFrame(rows, schema).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame([(i, i % 9 > 0, False) for i in range(40)], "doc_id long, quality boolean, toxic boolean").selectExpr(
+            "doc_id", "int(quality) quality", "int(toxic) toxic").write.parquet(f"{folder}/labels.parquet")
+        spark.createDataFrame([(1, text())], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+        result = corpus_pipeline.run(spark, folder)
+        assert result.columns == ["doc_id", "text", "lang", "source", "n_chars", "_group", "shard"]
+        found = [tuple(r)[:6] for r in result.collect()]
+        assert set(found) <= set(docs) and len(found) == len(set(found)) and (name == "none") == (not found)

@@ -1,4 +1,5 @@
 import os
+import random
 import zlib
 
 import numpy as np
@@ -26,7 +27,6 @@ def test_documents_round_trip(spark):
     docs = spark.createDataFrame([*texts.items(), (9, "again")], "doc_id long, text string").withColumn("ids", docs_column())
     files = token_store.write_tokens(docs, VOCABULARY, file_tokens=3000)
     tokenizer = Tokenizer.from_file(VOCABULARY)
-    tokenizer.encode_special_tokens = True
     rows = sorted(map(tuple, token_store.read_tokens(files).collect()), key=lambda r: r[1])
     assert [r[0] for r in rows] == [None, 0, 1, 2, 3, 7, 9, 9]
     start = 0
@@ -43,3 +43,13 @@ def docs_column():
     from pyspark.sql import functions as F
 
     return F.lit(1)
+
+
+@needs_vocabulary
+def test_any_text_gives_the_library_s_ids():
+    rng, tokenizer, encoder = random.Random(4), Tokenizer.from_file(VOCABULARY), token_store.TextEncoder(VOCABULARY, most=50)
+    parts = ["it's", "don", "'t", "Größe", "42", "!", "?!", "x", "\x1c", "\u200b", "日本", ".", ",", "<|endoftext|>", "'", "a.b", "\x85", "\xa0", "\u3000", "e\u0301"]
+    for n in range(3000):
+        space = [" ", " ", " ", "\n"] if n % 2 else [" ", "  ", "\n", "\t", "\r\n", "", "\n\n", "\x0b"]
+        text = "".join(rng.choice(parts[: 12 if n % 3 else None]) + rng.choice(space) for _ in range(rng.randrange(12)))
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
