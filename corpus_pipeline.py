@@ -33,8 +33,9 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in the target mixture: nine tenths of all words, each document once at most."""
-    chosen = mixing.mix(docs, queries.mix_levels(), queries.MIX_WEIGHTS, share=0.9, epochs=1).select(F.col("id").alias("_chosen")).distinct()
-    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["_chosen"]), "left_semi")
+    name = unused(docs, "chosen")
+    chosen = mixing.mix(docs, queries.mix_levels(), queries.MIX_WEIGHTS, share=0.9, epochs=1).select(F.col("id").alias(name)).distinct()
+    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
