@@ -66,3 +66,17 @@ def _with_big_buyers(shared: DataFrame, bought: DataFrame, length: int, min_shar
     others = group_a.join(common.filter(F.col("more") >= min_shared), "ga").join(first, "gb").filter("a != b")
     others = others.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), F.col("more").alias("shared"))
     return linked.unionByName(others).groupBy("a", "b").agg(F.max("shared").alias("shared"))
+
+
+def recommendations(bought: DataFrame, lists: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` items to offer each buyer: those that stand in the lists of their items and that they haven't bought.
+
+    ``bought``: distinct (buyer, item); ``lists`` comes from ``also_bought``.
+    An item's score sums its shared buyers over all lists it stands in.
+    Returns (buyer, position, item, score).
+    """
+    listed = lists.select(F.col("id").alias("item"), F.explode("fans_liked").alias("liked"))
+    scores = bought.join(listed, "item").groupBy("buyer", F.col("liked.liked_id").alias("item")).agg(F.sum("liked.shared").alias("score"))
+    new = scores.join(bought, ["buyer", "item"], "left_anti")
+    position = F.row_number().over(Window.partitionBy("buyer").orderBy(F.desc("score"), "item"))
+    return new.withColumn("position", position).where(F.col("position") <= k).select("buyer", "position", "item", "score")

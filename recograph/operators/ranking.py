@@ -8,11 +8,11 @@ ties.  Scores are not rescaled after the filter.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recograph.functions.columns import influence_label, truncate_title
-from recograph.operators.graph import PLACEHOLDER_TITLE, Graph, in_degrees
+from recograph.operators.graph import PLACEHOLDER_TITLE, Graph, in_degrees, out_degrees
 from recograph.session import average_ranks, top_k_with_position, with_position
 
 RANKING_COLUMNS = [
@@ -165,3 +165,24 @@ def rank_correlation(ranking: DataFrame) -> DataFrame:
     )
     ok = (F.col("num_games") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
     return stats.select("num_games", F.when(ok, F.col("r")).alias("spearman"))
+
+
+def influence_sources(ranking: DataFrame, scores: DataFrame, edges: DataFrame, k: int = 5) -> DataFrame:
+    """Per ranked game, the ``k`` recommending games that pass it most of its score.
+
+    ``scores`` (id, pageRankScore) covers every vertex.  A source passes on
+    85% of its score, divided over all its edges.  ``share`` is a source's
+    part of all that the game receives.  Amounts are compared to nine
+    decimals, so that float noise doesn't order equal ones.
+    """
+    out = out_degrees(edges).select(F.col("id").alias("src"), "out_degree")
+    each = scores.select(F.col("id").alias("src"), "pageRankScore").join(out, "src").select(
+        "src", (F.lit(0.85) * F.col("pageRankScore") / F.col("out_degree")).alias("each")
+    )
+    links = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("times")).join(ranking.select(F.col("GameID").alias("dst")), "dst")
+    passed = links.join(each, "src").select(F.col("dst").alias("GameID"), F.col("src").alias("source_id"), (F.col("times") * F.col("each")).alias("passed"))
+    position = F.row_number().over(Window.partitionBy("GameID").orderBy(F.round("passed", 9).desc(), "source_id"))
+    best = passed.withColumn("position", position).where(F.col("position") <= k)
+    # The total comes from an aggregation of its own, which keeps a much recommended game's sources out of one task.
+    total = passed.groupBy("GameID").agg(F.sum("passed").alias("total"))
+    return best.join(total, "GameID").select("GameID", "position", "source_id", "passed", (F.col("passed") / F.col("total")).alias("share"))

@@ -64,6 +64,13 @@ def _ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_catalog(tables.catalog(spark, data_dir), tolerance=0.001)
 
 
+def influence_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ranked game, the five recommending games that pass it most of its score."""
+    g = tables.stored_graph(spark, data_dir)
+    scores = pr.pagerank_converged(g.ids(), g.edges, tolerance=0.001)
+    return rk.influence_sources(rk.final_ranking(rk.scores_with_metadata(g, scores)), scores, g.edges, k=5)
+
+
 def influence_results_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked results written as JSON Lines, read back."""
     path = work_path(spark, "influence-results-json")
