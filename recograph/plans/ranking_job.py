@@ -74,7 +74,12 @@ def run_influence_ranking(
     return rank_catalog(flatten_catalog(records), tolerance, max_iterations, csv_path, json_path)
 
 
-def rank_json_catalog(spark: SparkSession, json_path: str, csv_path: str, tolerance: float = 0.001) -> DataFrame:
-    """The job from file to file: JSON files that each hold an array of records in, the ranked CSV out and read back."""
-    run_influence_ranking(read_catalog_json(spark, json_path), csv_path, tolerance)
+def rank_json_catalog(spark: SparkSession, json_path: str, csv_path: str, tolerance: float = 0.001, record_per_line: bool = False) -> DataFrame:
+    """The job from file to file: JSON files in, the ranked CSV out and read back.
+
+    Each file holds an array of records.  With ``record_per_line``, every
+    record is on a line of its own, in an array or as JSON Lines, and many
+    tasks read a large file together.
+    """
+    run_influence_ranking(read_catalog_json(spark, json_path, multiline=not record_per_line), csv_path, tolerance)
     return read_ranking_csv(spark, csv_path)

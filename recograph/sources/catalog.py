@@ -72,8 +72,10 @@ def read_catalog_json(
     """Catalogue records from JSON.
 
     ``multiline=True`` reads files that each hold one JSON array (one row per
-    element) and fails on a file that is none; ``multiline=False`` reads JSON
-    Lines, which split across tasks.  By default the explicit text-leaf schema
+    element) and fails on a file that is none.  Each such file is read by one task
+    and can't exceed 2 GB.  ``multiline=False`` reads files with one record on
+    each line, JSON Lines or an array written that way; many tasks share a
+    large file, so this is the form for large catalogues.  By default the explicit text-leaf schema
     is used so that the result does not depend on which values a sample happens
     to contain; ``infer_schema`` lets Spark infer the types instead.
 
@@ -83,7 +85,12 @@ def read_catalog_json(
     if infer_schema:
         return spark.read.option("multiLine", multiline).json(path)
     if not multiline:
-        return spark.read.schema(RECORD_TEXT_SCHEMA).json(path)
+        # What an array adds around the record of a line: a bracket or comma before it or after it.
+        line = F.regexp_replace("value", r"^[\s,\[]+(?=\{)|(?<=\})[\s,\]]+$", "")
+        lines = spark.read.text(path).select(line.alias("line")).where(~F.col("line").rlike(r"^[\s\[\],]*$"))
+        broken = F.raise_error(F.lit("a line of a catalogue file is not a JSON record"))
+        record = F.from_json("line", RECORD_TEXT_SCHEMA)
+        return lines.select(F.when(F.col("line").startswith("{"), record).otherwise(broken).alias("r")).select("r.*")
     records = F.from_json("value", T.ArrayType(RECORD_TEXT_SCHEMA))
     broken = F.raise_error(F.lit("a catalogue file is not a JSON array of records"))
     return spark.read.text(path, wholetext=True).select(F.inline(F.coalesce(records, broken)))

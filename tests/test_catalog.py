@@ -65,6 +65,27 @@ def test_json_lines(spark, scratch_dir):
     assert read_catalog_json(spark, path, multiline=False).count() == 2
 
 
+def test_a_large_file_with_a_record_per_line_is_shared_by_tasks(spark, scratch_dir):
+    lines = [json.dumps({"id": i, "title": f"[{i}], {{x}}]", "recommendations": {"fans_liked": [i + 1, 7]}}) for i in range(4000)]
+    texts = {"lines": "\n".join(lines), "array": "[\n" + ",\n".join(lines) + "\n]\n", "tight": "[" + "\n,".join(lines) + "]"}
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        for name, text in texts.items():
+            with open(f"{scratch_dir}/{name}.json", "w", encoding="utf-8") as fh:
+                fh.write(text)
+            read = read_catalog_json(spark, f"{scratch_dir}/{name}.json", multiline=False)
+            assert read.rdd.getNumPartitions() > 4
+            rows = flatten_catalog(read).select("id", "title", "fans_liked").collect()
+            assert sorted(map(tuple, rows)) == [(i, f"[{i}], {{x}}]", [i + 1, 7]) for i in range(4000)]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    with open(f"{scratch_dir}/none.json", "w", encoding="utf-8") as fh:
+        fh.write("no records\n")
+    with pytest.raises(Exception, match="not a JSON record"):
+        read_catalog_json(spark, f"{scratch_dir}/none.json", multiline=False).collect()
+
+
 def test_validate(spark):
     good = validate_catalog(flatten_catalog(records_frame(spark))).first()
     assert good["is_valid"] and good["row_count"] == 8 and good["missing_columns"] == []
