@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from recograph.operators import components as comp
 from recograph.operators import graph as g
 from recograph.operators import structure as st
+from recograph.operators import ties
 from recograph.plans import tables
 
 
@@ -114,6 +115,11 @@ def k_core(spark: SparkSession, data_dir: str) -> DataFrame:
     return st.k_core(tables.stored_graph(spark, data_dir))
 
 
+def tied_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How firmly each pair of linked games is held together by shared neighbours, and the group it belongs to."""
+    return ties.tied_groups(tables.stored_graph(spark, data_dir))
+
+
 # DuckDB statements that state what the queries return (see catalog_queries).
 GRAPH_EDGES_SQL = """
 SELECT id AS src, CAST(t.dst AS BIGINT) AS dst, CAST(1.0 AS DOUBLE) AS weight
