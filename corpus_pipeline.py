@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from recograph.llm import decontaminate, mixing, quality, queries, sharding, simhash
 from recograph.llm.frames import saved, table
-from recograph.llm.samples import unused
+from recograph.llm.samples import unused, with_ids
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -33,9 +33,8 @@ def unseen_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def mixed_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents in the target mixture: nine tenths of all words, each document once at most."""
-    name = unused(docs, "chosen")
-    chosen = mixing.mix(docs, queries.mix_levels(), queries.MIX_WEIGHTS, share=0.9, epochs=1).select(F.col("id").alias(name)).distinct()
-    return docs.join(chosen, F.col("doc_id").eqNullSafe(F.col(name)), "left_semi")
+    chosen = mixing.mix(docs, queries.mix_levels(), queries.MIX_WEIGHTS, share=0.9, epochs=1)
+    return with_ids(docs, "doc_id", docs.select("doc_id"), chosen.select("id"))
 
 
 def sharded_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

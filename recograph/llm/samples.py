@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recograph.llm.frames import saved
+
 SEED = 42
 
 
@@ -21,6 +23,23 @@ def unused(docs: DataFrame, name: str) -> str:
     return name
 
 
+def with_ids(docs: DataFrame, id_column: str, ids: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose id is in ``wanted``; null matches null.
+
+    ``ids`` holds all ids of ``docs`` and ``wanted`` some of them, each in its
+    only column, whose type counts.  A filter that keeps most documents looks for the few that go
+    instead: their ids are often small enough to broadcast, and then no text
+    is shuffled.
+    """
+    own = unused(docs, "_own_id")
+    ids, wanted = ids.toDF("_id").distinct(), saved(wanted.toDF(own).distinct(), "wanted-ids")
+    others = saved(ids.join(wanted, F.col("_id").eqNullSafe(F.col(own)), "left_anti").toDF(own), "other-ids")
+    same = F.col(id_column).cast(ids.schema[0].dataType).eqNullSafe(F.col(own))
+    if others.count() < wanted.count():
+        return docs.join(others, same, "left_anti")
+    return docs.join(wanted, same, "left_semi")
+
+
 def with_text_result(docs: DataFrame, text_column: str, name: str, kind: str, compute: Callable[[list[str]], pa.Array]) -> DataFrame:
     """``docs`` with a column ``name`` of the type ``kind`` that ``compute`` makes from a list of texts.
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from recograph.llm.frames import saved, utf8
 from recograph.llm.linked import smallest_reachable
-from recograph.llm.samples import unused, with_text_result
+from recograph.llm.samples import unused, with_ids, with_text_result
 
 SEED = 42
 MAX_DISTANCE = 2
@@ -188,8 +188,7 @@ def first_of_each_group(
     chosen = saved(chosen.join(times, chosen["first"].eqNullSafe(times["first"]), "left").select(chosen["first"], "fingerprint", "times"), "chosen")
     own, mark = unused(docs, "_own_id"), unused(docs, "_own_fingerprint")
     same_id = F.col(id_column).cast("long").eqNullSafe(F.col(own))
-    single = chosen.where("times is null").select(F.col("first").alias(own))
-    kept = docs.join(single, F.col(id_column).cast("long") == F.col(own), "left_semi")
+    kept = with_ids(docs, id_column, prints.select("id"), chosen.where("times is null").select("first"))
     shared = chosen.where("times is not null").select(F.col("first").alias(own), F.col("fingerprint").alias(mark))
     if not shared.head(1):
         return kept

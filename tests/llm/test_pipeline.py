@@ -26,6 +26,16 @@ def test_rows_without_ids_and_repeated_ids(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], rows[2], rows[4]], key=str)
 
 
+def test_filters_join_the_shorter_list_of_ids(spark):
+    from recograph.llm.samples import with_ids
+
+    docs = spark.createDataFrame([(i, "text") for i in [*range(10), 3, 4, None]], "doc_id long, text string")
+    for wanted, kind in (([0, 1, 2, 3, 5, 6, 7, 8, None], "LeftAnti"), ([3, None], "LeftSemi")):
+        kept = with_ids(docs, "doc_id", docs.select("doc_id"), spark.createDataFrame([(i,) for i in wanted], "id long"))
+        assert sorted((r.doc_id for r in kept.collect()), key=str) == sorted([*wanted, 3], key=str)
+        assert kind in kept._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_different_texts_under_one_id_are_not_lost(spark):
     from recograph.llm.simhash import first_of_each_group
 
