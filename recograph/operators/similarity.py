@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recograph.operators.graph import distinct_edges
+from recograph.session import cut_lineage
+
 
 def liked_sets(catalog: DataFrame, drop_self: bool = True) -> DataFrame:
     """(id, items): distinct non-NULL liked ids per non-NULL id, over all its rows."""
@@ -86,19 +88,36 @@ def similar_games(catalog: DataFrame, threshold: float = 0.4, bands: int = 24, r
     return jaccard(sets, cand).filter(F.col("jaccard") >= float(threshold))
 
 
+#: Paths that one task counts, some 250 MB in memory.
+PATHS_PER_TASK = 1_000_000
+#: Longest part of a list that travels as one row.
+LIST_PART = 1_000
+
+
 def two_hop_recommendations(edges: DataFrame, k: int = 10) -> DataFrame:
     """For each game, the k strongest ids two hops away that it does not already recommend.
 
     paths = number of distinct middle vertices; ties by candidate id.  The
-    path join is on the middle vertex; a heavily recommended middle vertex is
-    split across tasks by adaptive skew-join handling.
+    lists of a game's neighbours travel to it whole, beside its own list, and
+    become single paths only where they are counted, so the shuffle grows with
+    the lists and not with one row per path.  The join is on the middle
+    vertex; a heavily recommended one is split across tasks by adaptive
+    skew-join handling.
     """
-    d = distinct_edges(edges)
-    first = d.select(F.col("src").alias("a"), F.col("dst").alias("b"))
-    second = d.select(F.col("src").alias("b"), F.col("dst").alias("c"))
-    paths = first.join(second, "b").filter(F.col("a") != F.col("c"))
-    counted = paths.groupBy("a", "c").agg(F.count(F.lit(1)).cast("long").alias("paths"))
-    fresh = counted.join(d.select(F.col("src").alias("a"), F.col("dst").alias("c")), ["a", "c"], "left_anti")
+    parts = F.ceil(F.count(F.lit(1)).over(Window.partitionBy("src")) / LIST_PART)
+    d = distinct_edges(edges).withColumn("part", F.pmod(F.xxhash64("dst"), parts))
+    lists = cut_lineage(d.groupBy("src", "part").agg(F.collect_list("dst").alias("items")).drop("part"))
+    first = lists.select(F.col("src").alias("a"), F.explode("items").alias("b"))
+    onward = first.join(lists.select(F.col("src").alias("b"), "items"), "b").select("a", "items", F.lit(False).alias("known"))
+    own = lists.select(F.col("src").alias("a"), "items", F.lit(True).alias("known"))
+
+    n = lists.agg(F.sum(F.size("items")).alias("edges"), F.count_distinct("src").alias("sources")).first()
+    paths = (n["edges"] or 0) ** 2 // max(1, n["sources"])
+    tasks = max(edges.sparkSession.sparkContext.defaultParallelism, -(-paths // PATHS_PER_TASK))
+    met = onward.unionByName(own).repartition(tasks, "a").select("a", F.explode("items").alias("c"), "known")
+    counted = met.filter(F.col("a") != F.col("c")).groupBy("a", "c").agg(
+        F.count(F.lit(1)).cast("long").alias("paths"), F.max("known").alias("known")
+    )
     w = Window.partitionBy("a").orderBy(F.col("paths").desc(), F.col("c").asc())
-    top = fresh.withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= int(k))
+    top = counted.filter(~F.col("known")).withColumn("position", F.row_number().over(w).cast("int")).filter(F.col("position") <= int(k))
     return top.select(F.col("a").alias("id"), "position", F.col("c").alias("candidate"), "paths")

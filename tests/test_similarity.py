@@ -2,10 +2,12 @@ from __future__ import annotations
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from recograph.operators import similarity
 from recograph.operators.approx import approx_distinct_targets, approx_quantiles, heavy_targets
 from recograph.operators.catalog import flatten_catalog
 from recograph.operators.similarity import co_liked_pairs, similar_games, two_hop_recommendations
@@ -57,6 +59,26 @@ def test_two_hop(spark):
     assert all(r[0] != r[2] for r in rows)
 
 
+def test_two_hop_ships_lists_and_equals_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "LIST_PART", 3)
+    rng = random.Random(5)
+    links = [(rng.randrange(40), rng.randrange(50)) for _ in range(400)] + [(7, i) for i in range(50)]
+    found = two_hop_recommendations(spark.createDataFrame(links, "src long, dst long"), 5)
+    liked = {}
+    for a, b in links:
+        if a != b:
+            liked.setdefault(a, set()).add(b)
+    expected = set()
+    for a, own in liked.items():
+        paths = Counter(c for b in own for c in liked.get(b, ()) if c != a and c not in own)
+        best = sorted(paths.items(), key=lambda x: (-x[1], x[0]))[:5]
+        expected |= {(a, i, c, n) for i, (c, n) in enumerate(best, 1)}
+    assert set(map(tuple, found.collect())) == expected
+    # Single paths appear only after the last shuffle: what counts them needs no further exchange.
+    plan = found._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Generate explode(items") < plan.index("Exchange")
+
+
 def test_heavy_targets_bounds(spark):
     rng = random.Random(9)
     dst = [1] * 300 + [2] * 40 + [3] * 12 + [rng.randrange(10, 5000) for _ in range(2000)]
