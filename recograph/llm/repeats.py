@@ -30,7 +30,8 @@ from recograph.llm.frames import saved, utf8
 from recograph.llm.rolling import RunningHash, mixed
 
 _ANCHOR = 50
-_BATCH_BYTES = 1 << 22
+#: Hashing needs some 80 times these bytes, in every Python worker of an executor.
+_BATCH_BYTES = 1 << 18
 
 
 def runs(texts: list[bytes], length: int, anchor: int = _ANCHOR) -> tuple[np.ndarray, ...]:
@@ -67,7 +68,7 @@ def runs(texts: list[bytes], length: int, anchor: int = _ANCHOR) -> tuple[np.nda
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """(document keys, texts) in parts of about 4 MB, or one text."""
+    """(document keys, texts) in parts of about ``_BATCH_BYTES``, or one text."""
     for batch in batches:
         keys, texts, held, at = batch.column(0).to_numpy(zero_copy_only=False), [], 0, 0
         for i, text in enumerate(batch.column(1)):

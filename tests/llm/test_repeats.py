@@ -1,6 +1,8 @@
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from recograph.llm import repeats
@@ -57,3 +59,17 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     got = sorted(tuple(r)[:4] for r in repeats.without_repeats(docs).select("n_bytes", "n_removed", "n_spans", "id").collect() if r.n_bytes > 5)
     assert [g[:3] for g in got] == [(289, 289, 1), (289, 289, 1), (290, 289, 1)]
     assert repeats.without_repeats(docs.limit(0)).count() == 0
+
+
+def test_hashing_a_large_batch_takes_little_memory():
+    texts = [str(i).encode() * 400 for i in range(1000, 6000)]
+    batch = pa.record_batch([pa.array(range(len(texts))), pa.array(texts)], ["doc", "text"])
+    repeats.runs(texts[:1], 200)  # tables that all later calls share
+    tracemalloc.start()
+    try:
+        done = sum(len(keys) for keys, part in repeats._batches([batch]) if len(repeats.runs(part, 200)[0]))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert done == len(texts)
+    assert peak < 64 << 20
