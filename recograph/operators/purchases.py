@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from recograph.session import cut_lineage
 
+#: Pairs of items that one task counts, some 250 MB in memory.
+PAIRS_PER_TASK = 1_000_000
+
 
 def purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Distinct (buyer, item) pairs of order lines that belong to an order; rows with NULLs don't count."""
@@ -33,9 +36,10 @@ def also_bought(bought: DataFrame, length: int = 28, min_shared: int = 2, most_i
     big = bought.groupBy("buyer").count().filter(F.col("count") > most_items).select("buyer")
     big = cut_lineage(big)
     small = bought.join(big, "buyer", "left_anti")
-    pairs = small.withColumnRenamed("item", "a").join(small.withColumnRenamed("item", "b"), "buyer").filter("a < b")
-    shared = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared"))
-    if not big.isEmpty():
+    only_small = big.isEmpty()
+    # Big buyers may add to pairs that few others share.
+    shared = _bought_together(small, min_shared if only_small else 1)
+    if not only_small:
         shared = _with_big_buyers(shared, bought.join(big, "buyer", "left_semi"), length, min_shared)
     both = shared.filter(F.col("shared") >= min_shared).select(
         F.explode(F.array(F.struct(F.col("a").alias("id"), F.col("b").alias("liked_id")), F.struct(F.col("b").alias("id"), F.col("a").alias("liked_id")))).alias("p"), "shared"
@@ -48,6 +52,27 @@ def also_bought(bought: DataFrame, length: int = 28, min_shared: int = 2, most_i
     )
 
 
+def _bought_together(bought: DataFrame, least: int) -> DataFrame:
+    """(a, b, shared) for items a < b that at least ``least`` buyers share.
+
+    Items with fewer buyers are dropped first.  Each buyer then sends to every
+    item the list of their items with more buyers, and these become single
+    pairs only where they are counted.  So the shuffle holds lists instead of a
+    row per pair, the items bought most get the shortest lists, and more pairs
+    mean more tasks, not larger ones.
+    """
+    often = bought.groupBy("item").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= least)
+    rarest_first = F.sort_array(F.collect_list(F.struct("n", "item"))).alias("items")
+    baskets = cut_lineage(bought.dropna().join(often, "item").groupBy("buyer").agg(rarest_first).select(F.col("items.item").alias("items")))
+    size = F.size("items").cast("long")
+    pairs = int(baskets.agg(F.sum(size * (size - 1))).first()[0] or 0) // 2
+    tasks = max(bought.sparkSession.sparkContext.defaultParallelism, -(-pairs // PAIRS_PER_TASK))
+    sent = baskets.select("items", F.posexplode("items").alias("at", "one")).select("one", F.expr("slice(items, at + 2, size(items))").alias("others"))
+    met = sent.filter(F.size("others") > 0).repartition(tasks, "one").select("one", F.explode("others").alias("other")).filter("one != other")
+    counted = met.groupBy("one", "other").agg(F.count(F.lit(1)).alias("shared")).filter(F.col("shared") >= least)
+    return counted.select(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"), "shared")
+
+
 def _with_big_buyers(shared: DataFrame, bought: DataFrame, length: int, min_shared: int) -> DataFrame:
     """Add the buyers in ``bought`` to the pairs ``a < b``, and the pairs that only they make and a list can hold."""
     buyers = bought.groupBy("item").agg(F.sort_array(F.collect_list("buyer")).alias("buyers"))

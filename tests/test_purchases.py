@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from recograph.operators import purchases as operators
 from recograph.operators.graph import graph_edges
 from recograph.operators.purchases import also_bought, purchases
 
@@ -39,3 +40,13 @@ def test_graph_reads_the_lists(spark):
     frame = spark.createDataFrame([(b, i) for b in (1, 2) for i in (10, 20)], "buyer long, item long")
     lists = also_bought(frame).selectExpr("id", "fans_liked.liked_id AS fans_liked")
     assert sorted((r["src"], r["dst"]) for r in graph_edges(lists).collect()) == [(10, 20), (20, 10)]
+
+
+def test_more_pairs_are_counted_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(operators, "PAIRS_PER_TASK", 10)
+    bought = {b: {b % 7, *range(10, 20)} for b in range(20)}
+    frame = spark.createDataFrame([(b, i) for b, items in bought.items() for i in items], "buyer long, item long")
+    counted = operators._bought_together(frame, 1)
+    assert counted.rdd.getNumPartitions() == 20 * 55 // 10
+    want = Counter((a, b) for items in bought.values() for a in items for b in items if a < b)
+    assert {(r["a"], r["b"]): r["shared"] for r in counted.collect()} == want
