@@ -28,6 +28,15 @@ def test_small_graphs_are_not_split(spark):
     assert hot_vertices(edges, 8) is None
 
 
+def test_vertices_are_counted_one_by_one_only_if_a_group_is_large(spark, monkeypatch):
+    monkeypatch.setattr(loop_edges, "VERTEX_GROUPS", 1)
+    edges = spark.range(1, 9).select(F.lit(0).cast("long").alias("src"), F.col("id").alias("dst"))
+    assert hot_vertices(edges, 15) is None
+    assert [r["id"] for r in hot_vertices(edges, 7).collect()] == [0]
+    monkeypatch.setattr(loop_edges, "total_degrees", None)
+    assert hot_vertices(edges, 16) is None
+
+
 def test_splitting_changes_no_result(spark, monkeypatch):
     # Vertex 0 links to all others and half of them link back; 30 to 33 form a ring of their own.
     edges = [(0, i) for i in range(1, 30)] + [(i, 0) for i in range(1, 15)] + [(i, i + 1) for i in range(1, 28, 3)]
